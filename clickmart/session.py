@@ -39,8 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, registered with the SparkContext.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the context).
-    Raises when neither is configured, because a machine-local fallback would
-    break on a cluster.
+    Without either, it uses ``_checkpoints`` under the session's warehouse
+    location, which a cluster keeps on shared storage; never a machine-local
+    temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,9 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

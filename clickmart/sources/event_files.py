@@ -100,7 +100,7 @@ def quarantine_event_lines(lines: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def _write_by_file(df: DataFrame, path: str, column: str) -> None:
+def write_by_file(df: DataFrame, path: str, column: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -125,7 +125,7 @@ def create_bronze(export: DataFrame, bronze_dir: str) -> None:
     rows = export.select(
         *BRONZE_COLUMNS, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("source_line")
     )
-    _write_by_file(rows, bronze_dir, "source_file")
+    write_by_file(rows, bronze_dir, "source_file")
 
 
 def loaded_files(spark: SparkSession, manifest_dir: str) -> DataFrame:
@@ -144,8 +144,8 @@ def load_event_files(lines: DataFrame, bronze_dir: str, quarantine_dir: str, man
     spark = lines.sparkSession
     fresh = lines.join(loaded_files(spark, manifest_dir), "file_name", "left_anti").persist()
     try:
-        _write_by_file(parse_event_lines(fresh), bronze_dir, "source_file")
-        _write_by_file(quarantine_event_lines(fresh), quarantine_dir, "file_name")
+        write_by_file(parse_event_lines(fresh), bronze_dir, "source_file")
+        write_by_file(quarantine_event_lines(fresh), quarantine_dir, "file_name")
         fresh.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp()).write.mode(
             "append"
         ).parquet(manifest_dir)

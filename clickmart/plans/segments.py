@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import analytics, clustering, scoring
 from clickmart.plans.inputs import customer_features
+from clickmart.session import checkpoint_root
 from clickmart.sources.tables import read_segment_names
 
 K = 4
@@ -17,16 +18,22 @@ def buyer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.buyer_features(customer_features(spark, source_dir))
 
 
+def buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyer features, checkpointed: scoring and fitting read them many times."""
+    checkpoint_root(spark)
+    return buyer_features(spark, source_dir).checkpoint(eager=True)
+
+
 def recency_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scoring.recency_score(buyer_features(spark, source_dir))
+    return scoring.recency_score(buyers(spark, source_dir))
 
 
 def rank_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scoring.rank_scores(buyer_features(spark, source_dir))
+    return scoring.rank_scores(buyers(spark, source_dir))
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scoring.rfm_scores(buyer_features(spark, source_dir))
+    return scoring.rfm_scores(buyers(spark, source_dir))
 
 
 def rfm_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,15 +41,14 @@ def rfm_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clustering.standardize_features(buyer_features(spark, source_dir))
+    return clustering.standardize_features(buyers(spark, source_dir))
 
 
-def scaled_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+def scaled_buyers(spark: SparkSession, source_dir: str, buyer_table: DataFrame | None = None) -> DataFrame:
     """Standardised buyer features, checkpointed: iterative fitting rereads them many times."""
-    from clickmart.session import checkpoint_root
-
     checkpoint_root(spark)
-    return standardize_features(spark, source_dir).checkpoint(eager=True)
+    table = buyers(spark, source_dir) if buyer_table is None else buyer_table
+    return clustering.standardize_features(table).checkpoint(eager=True)
 
 
 def fit_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,9 +62,9 @@ def choose_k(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cluster prediction table from the trained k-means model."""
-    buyers = buyer_features(spark, source_dir)
-    scaled = scaled_buyers(spark, source_dir)
+    table = buyers(spark, source_dir)
+    scaled = scaled_buyers(spark, source_dir, table)
     fit = clustering.fit_clusters(scaled, K, SEED, STARTS)
     assigned = clustering.assign_clusters(scaled, fit.centroids)
-    rfm = scoring.rfm_scores(buyers)
+    rfm = scoring.rfm_scores(table)
     return clustering.label_clusters(assigned, fit.centroids, rfm, read_segment_names(spark, source_dir))

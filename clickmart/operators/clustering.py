@@ -11,6 +11,7 @@ against all buyers, partition by partition, with NumPy inside the tasks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,7 +100,13 @@ def refine(scaled: DataFrame, centroids: list[list[float]], cols=MODEL_FEATURES,
 
 
 def fit_clusters(
-    scaled: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10, cols=MODEL_FEATURES, max_iter: int = 300
+    scaled: DataFrame,
+    k: int = 4,
+    seed: int = 42,
+    n_init: int = 10,
+    cols=MODEL_FEATURES,
+    max_iter: int = 300,
+    parallel_starts: int = 4,
 ) -> Clustering:
     """Best of ``n_init`` MLlib k-means fits (seeds seed, seed+1, ...), refined to a fixed point."""
     from pyspark.ml.clustering import KMeans
@@ -107,21 +114,24 @@ def fit_clusters(
 
     vectors = VectorAssembler(inputCols=list(cols), outputCol="features").transform(scaled).select("features")
     vectors = vectors.persist()
+
+    def one_start(i: int):
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vectors)
+        sizes = model.summary.clusterSizes
+        if len(sizes) < k or min(sizes) == 0:
+            return None
+        return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
+
     try:
-        best = None
-        for i in range(n_init):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vectors)
-            cost = model.summary.trainingCost
-            sizes = model.summary.clusterSizes
-            if len(sizes) < k or min(sizes) == 0:
-                continue
-            if best is None or cost < best[0]:
-                best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+        # Starts are independent Spark jobs; submitting them from a few threads keeps the cluster busy.
+        with ThreadPoolExecutor(max_workers=min(n_init, parallel_starts)) as pool:
+            fits = [f for f in pool.map(one_start, range(n_init)) if f is not None]
     finally:
         vectors.unpersist()
-    if best is None:
+    if not fits:
         raise ValueError(f"no start produced {k} non-empty clusters")
-    return refine(scaled, best[1], cols)
+    best = min(fits, key=lambda f: (f[0], f[1]))
+    return refine(scaled, best[2], cols)
 
 
 def clustering_table(spark: SparkSession, clustering: Clustering) -> DataFrame:

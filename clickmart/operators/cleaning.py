@@ -55,7 +55,7 @@ def valid_event_condition() -> Column:
         F.col("user_id").isNotNull()
         & F.col("product_id").isNotNull()
         & F.col("event_time").isNotNull()
-        & (F.coalesce(F.col("price") > 0, F.lit(False)))
+        & (F.col("price") > 0)
         & F.col("event_type").isin(*VALID_EVENT_TYPES)
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.operators.cleaning import over_silver
 from clickmart.operators.numbering import number_rows
 
 MODEL_FEATURES = [
@@ -104,3 +105,57 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
     r = recency_score(buyers).select("user_id", "R_score")
     fm = rank_scores(buyers)
     return rfm_segments(r.join(fm, "user_id"))
+
+
+# Reference SQL (DuckDB dialect) over a view named shop_events.
+BUYERS_CTE = """buyers AS (
+    SELECT user_id, coalesce(recency_days, 0) AS recency_days, coalesce(frequency, 0) AS frequency,
+           coalesce(monetary, 0) AS monetary, coalesce(view_to_cart_rate, 0) AS view_to_cart_rate,
+           coalesce(cart_to_purchase_rate, 0) AS cart_to_purchase_rate, coalesce(avg_order_value, 0) AS avg_order_value
+    FROM features WHERE total_purchases > 0)"""
+RECENCY_CTE = """recency AS (
+    SELECT b.user_id, b.recency_days,
+           CAST(5 - (CAST(e.e1 < b.recency_days AS INTEGER) + CAST(e.e2 < b.recency_days AS INTEGER)
+                   + CAST(e.e3 < b.recency_days AS INTEGER) + CAST(e.e4 < b.recency_days AS INTEGER)) AS INTEGER) AS R_score
+    FROM buyers b, (SELECT round(quantile_cont(recency_days, 0.2), 9) AS e1, round(quantile_cont(recency_days, 0.4), 9) AS e2,
+                           round(quantile_cont(recency_days, 0.6), 9) AS e3, round(quantile_cont(recency_days, 0.8), 9) AS e4
+                    FROM buyers) e)"""
+RANKS_CTE = """ranks AS (
+    SELECT user_id,
+           CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, (5 * (rf - 1) + n - 2) // (n - 1)) END AS INTEGER) AS F_score,
+           CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, (5 * (rm - 1) + n - 2) // (n - 1)) END AS INTEGER) AS M_score
+    FROM (SELECT user_id, count(*) OVER () AS n,
+                 row_number() OVER (ORDER BY frequency, user_id) AS rf,
+                 row_number() OVER (ORDER BY monetary, user_id) AS rm FROM buyers))"""
+RFM_CTE = """rfm AS (
+    SELECT r.user_id, R_score, F_score, M_score, CAST(100 * R_score + 10 * F_score + M_score AS INTEGER) AS RFM_score,
+           CASE WHEN R_score >= 4 AND F_score >= 4 AND M_score >= 4 THEN 'Champions'
+                WHEN R_score >= 3 AND F_score >= 3 THEN 'Loyal Customers'
+                WHEN R_score >= 4 AND F_score <= 2 THEN 'New Customers'
+                WHEN R_score <= 2 AND F_score >= 3 AND M_score >= 3 THEN 'At Risk'
+                WHEN R_score <= 2 AND F_score <= 2 THEN 'Lost' ELSE 'Potential' END AS rfm_segment
+    FROM recency r JOIN ranks USING (user_id))"""
+
+
+def _over_buyers(body: str, *extra: str) -> str:
+    from clickmart.operators.rollups import FEATURES_CTE, USER_AGG_CTE
+
+    return over_silver(body, USER_AGG_CTE, FEATURES_CTE, BUYERS_CTE, *extra)
+
+
+BUYER_FEATURES_SQL = _over_buyers("SELECT * FROM buyers")
+RECENCY_SCORE_SQL = _over_buyers("SELECT * FROM recency", RECENCY_CTE)
+RANK_SCORES_SQL = _over_buyers("SELECT * FROM ranks", RANKS_CTE)
+RFM_SCORES_SQL = _over_buyers("SELECT * FROM rfm", RECENCY_CTE, RANKS_CTE, RFM_CTE)
+RFM_DISTRIBUTION_SQL = _over_buyers(
+    "SELECT rfm_segment, count(*) AS customers FROM rfm GROUP BY rfm_segment ORDER BY customers DESC, rfm_segment",
+    RECENCY_CTE, RANKS_CTE, RFM_CTE,
+)
+STANDARDIZE_FEATURES_SQL = _over_buyers(
+    "SELECT user_id, "
+    + ", ".join(
+        f"CASE WHEN stddev_pop({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () ELSE 0.0 END AS {c}"
+        for c in MODEL_FEATURES
+    )
+    + " FROM buyers"
+)

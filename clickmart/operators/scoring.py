@@ -151,7 +151,7 @@ RFM_DISTRIBUTION_SQL = _over_buyers(
     "SELECT rfm_segment, count(*) AS customers FROM rfm GROUP BY rfm_segment ORDER BY customers DESC, rfm_segment",
     RECENCY_CTE, RANKS_CTE, RFM_CTE,
 )
-STANDARDIZE_FEATURES_SQL = _over_buyers(
+SCALED_SELECT = (
     "SELECT user_id, "
     + ", ".join(
         f"CASE WHEN stddev_pop({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () ELSE 0.0 END AS {c}"
@@ -159,3 +159,4 @@ STANDARDIZE_FEATURES_SQL = _over_buyers(
     )
     + " FROM buyers"
 )
+STANDARDIZE_FEATURES_SQL = _over_buyers(SCALED_SELECT)

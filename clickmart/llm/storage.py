@@ -1,0 +1,18 @@
+"""Intermediate tables kept in the shared scratch folder.
+
+A written table cuts the lineage: a lost executor costs the tasks it was running,
+not the work behind the table, and every later read sees the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from clickmart.session import scratch_path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder as Parquet and return the table read back."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

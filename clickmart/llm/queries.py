@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm import byte_bpe, language_id, line_dedup, mixing, token_files
+from clickmart.llm import byte_bpe, language_id, line_dedup, mixing, near_dedup, token_files, vector_dedup, vector_search
 from clickmart.llm.storage import stored
 from clickmart.session import scratch_path
 
@@ -64,3 +64,18 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language_id.train(documents.where(~held_out))
     return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def search_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return vector_search.nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def link_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate vectors of each label: links, component, and which one stays."""
+    return vector_dedup.link_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near-duplicates of each document, named by its smallest member, which stays."""
+    return near_dedup.near_duplicates(_table(spark, source_dir, "documents"))

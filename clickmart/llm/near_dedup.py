@@ -33,6 +33,7 @@ COORDINATES = BANDS * BAND_ROWS
 # Time runs in steps; a unit of weight gets this many darts in a step on average.
 DARTS_PER_STEP = 0.25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_DART_SEEDS = np.arange(1, 13, dtype=np.uint64) * _ODD
 # Chances of at least 1, 2, ... darts, for a Poisson count, as thresholds for 53 random bits.
 _terms = np.exp(-DARTS_PER_STEP) * np.cumprod([1.0, *(DARTS_PER_STEP / i for i in range(1, 12))])
 _AT_LEAST = ((1 - np.cumsum(_terms)).clip(0) * (1 << 53)).astype(np.uint64)
@@ -93,11 +94,11 @@ def signature(units: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
         squares = _mixed(units[:, None] + _mixed(step + np.uint64(1)) * _ODD).ravel()
         chance = squares >> np.uint64(11)
         thrown, at = [], np.flatnonzero(chance < _AT_LEAST[0])
-        for number, enough in enumerate(_AT_LEAST):
+        for seed, enough in zip(_DART_SEEDS, _AT_LEAST):
             at = at[chance[at] < enough]
             if not len(at):
                 break
-            darts = _mixed(squares[at] + np.uint64(number + 1) * _ODD)
+            darts = _mixed(squares[at] + seed)
             thrown.append((at % steps + (darts >> np.uint64(32)) / 2.0**32, darts))
         if thrown:
             time, darts = (np.concatenate(x) for x in zip(*thrown))
@@ -118,7 +119,6 @@ def band_keys(units: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-@F.pandas_udf("struct<weight: long, bands: array<long>>")
 def _sketch(texts: pd.Series) -> pd.DataFrame:
     units = [shingle_units(t) for t in texts]
     return pd.DataFrame({"weight": [len(u) for u in units], "bands": [band_keys(u) for u in units]})
@@ -160,9 +160,10 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     of more than two has further links to join it.
     """
     text = F.coalesce("text", F.lit(""))
+    sketch = F.pandas_udf(_sketch, "weight long, bands array<long>")
     rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text.alias("text"))
     sketched = stored(
-        rows.select("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), _sketch("text").alias("s")),
+        rows.select("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), sketch("text").alias("s")),
         "sketches",
     )
     once = sketched.groupBy("doc_id").agg(F.min(F.struct("h1", "h2", "s")).alias("d")).select("doc_id", "d.*")

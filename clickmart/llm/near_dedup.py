@@ -7,8 +7,9 @@ probability of their weighted Jaccard similarity, and the darts needed do not gr
 the document.
 
 Signatures are cut into bands.  Documents that agree in a band are compared with the
-smallest document there, by their whole texts; a band whose documents are not all
-connected by that has the rest compared across its parts.  A group of n near copies so
+smallest document there, by all their shingles.  Where that leaves a band in several
+parts, the documents outside its largest part are compared with all others there, block
+by block, and only links that join parts leave a task.  A group of n near copies so
 takes about n comparisons, and no link between different parts is missed.
 """
 
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 30, 6
 COORDINATES = BANDS * BAND_ROWS
+BLOCK_WEIGHT = 200_000
+GROUP_WEIGHT = 1_000_000
 # Time runs in steps; a unit of weight gets this many darts in a step on average.
 DARTS_PER_STEP = 0.25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -52,7 +55,7 @@ def _word_hash(word: str) -> int:
 
 
 def shingle_units(text: str | None) -> np.ndarray:
-    """A hash for each unit of weight: the shingle and the how-manieth time it occurs, sorted.
+    """A hash for each unit of weight: the shingle and the how-manieth time it occurs, in signed order.
 
     Words are what white space separates, in lower case.  Fewer words than a shingle make one shingle.
     """
@@ -68,7 +71,7 @@ def shingle_units(text: str | None) -> np.ndarray:
     first = np.concatenate([[True], shingles[1:] != shingles[:-1]])
     starts = np.flatnonzero(first)
     times = np.arange(len(shingles)) - np.repeat(starts, np.diff(np.append(starts, len(shingles))))
-    return np.sort(_mixed(shingles + times.astype(np.uint64) * _ODD))
+    return np.sort(_mixed(shingles + times.astype(np.uint64) * _ODD).view(np.int64)).view(np.uint64)
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -124,22 +127,90 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"weight": [len(u) for u in units], "bands": [band_keys(u) for u in units]})
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose whole texts are similar enough."""
+def _units(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingle_units(t).view(np.int64) for t in texts])
+
+
+def _linked(pairs: DataFrame, shingled: DataFrame, min_similarity: float) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that are similar enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = functools.lru_cache(maxsize=64)(shingle_units)  # many pairs share a text
         for batch in batches:
-            near = [similarity(known(a), known(b)) >= min_similarity for a, b in zip(batch["text_a"], batch["text_b"])]
+            near = [similarity(a, b) >= min_similarity for a, b in zip(batch["units_a"], batch["units_b"])]
             yield batch.loc[near, ["a", "b"]]
 
     return (
-        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        pairs.join(shingled.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")
+        .join(shingled.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
         .mapInPandas(compare, "a long, b long")
     )
 
 
+def _links_between_parts(cell: pd.DataFrame, min_similarity: float) -> Iterator[tuple[int, int]]:
+    """For each document that asks, a link to every other part of the cell that has one."""
+    asks = cell["asks"].to_numpy()
+    others = cell[~asks]
+    if others.empty:
+        return
+    ids, roots = others["doc_id"].to_numpy(), others["root"].to_numpy()
+    sizes = others["weight"].to_numpy()
+    units, starts = np.concatenate(list(others["units"])), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    for doc_id, root, own in cell.loc[asks, ["doc_id", "root", "units"]].itertuples(index=False):
+        at = np.minimum(np.searchsorted(own, units), len(own) - 1)
+        common = np.add.reduceat((own[at] == units).astype(np.int64), starts)
+        near = (common >= min_similarity * (sizes + len(own) - common)) & (roots != root)
+        _, one_each = np.unique(roots[near], return_index=True)
+        yield from ((doc_id, other) for other in ids[near][one_each].tolist())
+
+
+def _linked_across(placed: DataFrame, shingled: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between documents of one band that are not connected yet.
+
+    ``placed`` has ``band``, ``doc_id``, ``weight`` and ``root``.  The documents outside a
+    band's largest part ask all documents of the band; both sides are cut into blocks of
+    bounded weight, and a cell holds one block of each.
+    """
+    parts = placed.groupBy("band", "root").agg(F.sum("weight").alias("weight"))
+    parted = (
+        parts.groupBy("band")
+        .agg(F.max_by("root", F.struct("weight", "root")).alias("main"), F.max("weight").alias("most"), F.sum("weight").alias("total"), F.count(F.lit(1)).alias("parts"))
+        .where(F.col("parts") > 1)
+        .select(
+            "band", "main", F.hash("band").alias("again"),
+            F.ceil((F.col("total") - F.col("most")) / BLOCK_WEIGHT).cast("int").alias("asking_blocks"),
+            F.ceil(F.col("total") / BLOCK_WEIGHT).cast("int").alias("blocks"),
+        )
+    )
+    rows = placed.select("band", "doc_id", "root", "weight", F.hash("band").alias("again")).join(parted, ["band", "again"])
+
+    def dealt(side: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id"), F.col(own))
+        cell = [block, F.col("other")] if asks else [F.col("other"), block]
+        return side.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select(
+            "doc_id", "root", "weight", F.lit(asks).alias("asks"), F.xxhash64("band", *[c.cast("long") for c in cell]).alias("cell")
+        )
+
+    cells = stored(
+        dealt(rows.where(F.col("root") != F.col("main")), True, "asking_blocks", "blocks").union(
+            dealt(rows, False, "blocks", "asking_blocks")
+        ),
+        "band-cells",
+    )
+    held = cells.agg(F.sum("weight")).first()[0] or 0
+    groups = max(held // GROUP_WEIGHT + 1, int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = [link for _, cell in group.groupby("cell") for link in _links_between_parts(cell, min_similarity)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return (
+        cells.join(shingled, "doc_id")
+        .withColumn("group", F.pmod("cell", F.lit(groups)))
+        .groupBy("group")
+        .applyInPandas(compare, "a long, b long")
+    )
+
+
 def _with_roots(ids: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """``ids`` with ``root``, the smallest document that ``column`` is connected to."""
     return ids.join(connected_components(links).withColumnRenamed("node", column), column, "left").withColumn(
@@ -180,9 +251,12 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
         banded.select("*", again).join(shared.select("band", "first", again), ["band", "again"]).drop("again"), "shared-bands"
     )
     involved = met.select("doc_id").distinct()
-    texts = stored(
-        rows.join(involved, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("text", F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))).alias("text")),
-        "shared-texts",
+    version = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
+    shingled = stored(
+        rows.join(involved, "doc_id", "left_semi")
+        .groupBy("doc_id").agg(F.min_by("text", version).alias("text"))
+        .select("doc_id", F.pandas_udf(_units, "array<long>")("text").alias("units")),
+        "shared-shingles",
     )
 
     def close(a: Column, b: Column) -> Column:
@@ -195,19 +269,9 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
         .join(weights, "first").where(close(F.col("weight"), F.col("first_weight")))
         .select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     )
-    links = stored(_linked(to_first, texts, min_similarity), "links-to-first")
+    links = stored(_linked(to_first, shingled, min_similarity), "links-to-first")
     placed = stored(_with_roots(met, "doc_id", links), "placed")
-    parted = placed.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("band", F.hash("band").alias("again"))
-    parts = stored(placed.select("*", again).join(parted, ["band", "again"]).drop("again"), "parted-bands")
-    others = parts.select("band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "weight", "root", "first")])
-    across = (
-        parts.join(others, "band")
-        .where((F.col("doc_id") < F.col("doc_id_b")) & (F.col("root") != F.col("root_b")) & (F.col("doc_id") != F.col("first")))
-        .where(close(F.col("weight"), F.col("weight_b")))
-        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
-        .distinct()
-    )
-    links = links.union(stored(_linked(across, texts, min_similarity), "links-across"))
+    links = links.union(stored(_linked_across(placed, shingled, min_similarity), "links-across"))
     grouped = _with_roots(copies.select("h1", "h2", "doc_id"), "doc_id", links).select("h1", "h2", "root", F.hash("h1").alias("again"))
     return once.select("doc_id", "h1", "h2", F.hash("h1").alias("again")).join(grouped, ["h1", "h2", "again"]).select(
         "doc_id", F.col("root").alias("group_id"), (F.col("root") == F.col("doc_id")).alias("kept")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm import byte_bpe, language_id, line_dedup, mixing, near_dedup, token_files, vector_dedup, vector_search
+from clickmart.llm import byte_bpe, language_id, language_model, line_dedup, mixing, near_dedup, personal_data, token_files, vector_dedup, vector_search
 from clickmart.llm.storage import stored
 from clickmart.session import scratch_path
 
@@ -79,3 +79,21 @@ def link_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of near-duplicates of each document, named by its smallest member, which stays."""
     return near_dedup.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of each document under a bigram model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score(_table(spark, source_dir, "documents"), held_out)
+
+
+def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers of each document: counts, and where they are."""
+    documents = _table(spark, source_dir, "documents")
+    found = personal_data.find(documents, personal_data.train(documents))
+    kinds = F.transform("base", lambda span: F.split_part(span, F.lit(":"), F.lit(1)))
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS
+    ]
+    base = F.sha2(F.array_join("base", ","), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, F.array_join("spans", ",").alias("spans"))

@@ -38,10 +38,13 @@ class Clustering:
 
 
 def fit_standardizer(buyers: DataFrame, cols=MODEL_FEATURES) -> dict[str, tuple[float, float]]:
-    """Mean and population standard deviation per column (one aggregation)."""
+    """Mean and population standard deviation per column; exactly 0 for a constant column, whatever the rounding."""
     row = buyers.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in cols],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in cols],
+        *[
+            F.when(F.min(c) == F.max(c), 0.0).otherwise(F.stddev_pop(F.col(c).cast("double"))).alias(f"s_{c}")
+            for c in cols
+        ],
     ).first()
     return {c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in cols}
 
@@ -90,13 +93,12 @@ def refine(scaled: DataFrame, centroids: list[list[float]], cols=MODEL_FEATURES,
         by = _cluster_means(assign_clusters(scaled, current, cols), cols, k)
         new = [[float(by[j][c]) for c in cols] if j in by else current[j] for j in range(k)]
         shift = max(abs(a - b) for cn, co in zip(new, current) for a, b in zip(cn, co))
-        if shift <= 1e-12:
+        if shift <= 1e-9:
             members = [int(by[j]["n"]) if j in by else 0 for j in range(k)]
             inertia = float(sum(by[j]["sse"] for j in by))
             return Clustering(current, inertia, members)
         current = new
-    by = _cluster_means(assign_clusters(scaled, current, cols), cols, k)
-    return Clustering(current, float(sum(by[j]["sse"] for j in by)), [int(by[j]["n"]) if j in by else 0 for j in range(k)])
+    raise RuntimeError(f"k-means has not converged after {max_rounds} rounds; raise max_rounds")
 
 
 def fit_clusters(

@@ -103,7 +103,7 @@ def product_metrics(events: DataFrame) -> DataFrame:
     return events.groupBy("product_id").agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg(F.col("price").cast("decimal(24,6)")).cast("double").alias("avg_price"),
+        (F.sum(F.col("price").cast("decimal(24,6)")).cast("double") / F.count("price")).alias("avg_price"),
         F.count(F.lit(1)).alias("total_events"),
         *_type_counts(),
     )

@@ -22,8 +22,10 @@ from clickmart.sources.warehouse import Warehouse, new_run_id
 log = logging.getLogger(__name__)
 
 
-def quarantine_event_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return event_files.quarantine_event_lines(read_event_lines(spark, source_dir))
+def quarantine_event_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the lines that cannot be loaded to their own table in ``root`` (default: a fresh folder)."""
+    lines = event_files.quarantine_event_lines(read_event_lines(spark, source_dir))
+    return Warehouse(spark, root or scratch_path(spark, "warehouse")).replace("quarantined_lines", lines)
 
 
 def load_bronze(spark: SparkSession, source_dir: str, root: str) -> int:

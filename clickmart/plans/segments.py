@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import analytics, clustering, scoring
 from clickmart.plans.inputs import customer_features
-from clickmart.session import checkpoint_root
+from clickmart.session import checkpoint_root, scratch_path
 from clickmart.sources.tables import read_segment_names
+from clickmart.sources.warehouse import Warehouse
 
 K = 4
 SEED = 42
@@ -60,11 +61,12 @@ def choose_k(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.choose_k(scaled_buyers(spark, source_dir), range(2, 9), SEED, STARTS)
 
 
-def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cluster prediction table from the trained k-means model."""
+def segment_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Train k-means and write the cluster prediction table to ``root`` (default: a fresh folder)."""
     table = buyers(spark, source_dir)
     scaled = scaled_buyers(spark, source_dir, table)
     fit = clustering.fit_clusters(scaled, K, SEED, STARTS)
     assigned = clustering.assign_clusters(scaled, fit.centroids)
     rfm = scoring.rfm_scores(table)
-    return clustering.label_clusters(assigned, fit.centroids, rfm, read_segment_names(spark, source_dir))
+    labelled = clustering.label_clusters(assigned, fit.centroids, rfm, read_segment_names(spark, source_dir))
+    return Warehouse(spark, root or scratch_path(spark, "warehouse")).replace("cluster_predictions", labelled)

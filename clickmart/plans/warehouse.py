@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import cleaning, quality, rollups
 from clickmart.plans.inputs import customer_features, silver_events, silver_products, silver_users
+from clickmart.session import scratch_path
 from clickmart.sources.tables import read_shop_events
+from clickmart.sources.warehouse import Warehouse
 
 MAX_EVENTS = cleaning.DEFAULT_MAX_EVENTS
 
@@ -28,6 +30,11 @@ def detect_bots(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.detect_bots(filter_valid_events(spark, source_dir), MAX_EVENTS)
 
 
+def _replaced(spark: SparkSession, root: str | None, name: str, df: DataFrame) -> DataFrame:
+    """Write a table to the warehouse folder ``root`` (default: a fresh one) in place of the old one."""
+    return Warehouse(spark, root or scratch_path(spark, "warehouse")).replace(name, df)
+
+
 def remove_bots(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = filter_valid_events(spark, source_dir)
     return cleaning.remove_bots(valid, cleaning.detect_bots(valid, MAX_EVENTS))
@@ -49,8 +56,8 @@ def add_event_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.add_event_flags(split_category(spark, source_dir))
 
 
-def build_silver_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_events(spark, source_dir, MAX_EVENTS)
+def build_silver_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "silver_events", silver_events(spark, source_dir, MAX_EVENTS))
 
 
 def dominant_product_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,32 +68,32 @@ def product_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.product_metrics(silver_events(spark, source_dir))
 
 
-def build_silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_products(spark, source_dir)
+def build_silver_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "silver_products", silver_products(spark, source_dir))
 
 
-def build_silver_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_users(spark, source_dir)
+def build_silver_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "silver_users", silver_users(spark, source_dir))
 
 
-def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.dim_product(silver_products(spark, source_dir))
+def build_dim_product(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "dim_product", rollups.dim_product(silver_products(spark, source_dir)))
 
 
-def build_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.dim_user(silver_users(spark, source_dir))
+def build_dim_user(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "dim_user", rollups.dim_user(silver_users(spark, source_dir)))
 
 
-def build_fact_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.fact_events(silver_events(spark, source_dir))
+def build_fact_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "fact_events", rollups.fact_events(silver_events(spark, source_dir)))
 
 
-def build_fact_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.fact_purchases(build_fact_events(spark, source_dir))
+def build_fact_purchases(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "fact_purchases", rollups.fact_purchases(build_fact_events(spark, source_dir)))
 
 
-def build_customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_features(spark, source_dir)
+def build_customer_features(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "customer_features", customer_features(spark, source_dir))
 
 
 def check_bronze_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

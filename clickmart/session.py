@@ -2,15 +2,18 @@
 
 Operators that cut lineage (global numbering, iterative model fitting) write
 reliable checkpoints.  They use the folder the cluster names in
-``spark.checkpoint.dir``; a session without one gets no silent default.
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings a cluster run should carry; values are starting points, not limits.
@@ -40,8 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the context).
     Without either, it uses ``_checkpoints`` under the session's warehouse
-    location, which a cluster keeps on shared storage; never a machine-local
-    temporary folder.
+    location, which a cluster keeps on shared storage, and says so in the log.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        log.warning("%s is not set: checkpoints go to %s, which all executors must share", CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

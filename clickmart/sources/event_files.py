@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.sources.tables import BRONZE_COLUMNS, BRONZE_SCHEMA
+from clickmart.sources.tables import BRONZE_COLUMNS, BRONZE_SCHEMA, read_if_present
 
 HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats: a quoted field of any length is matched without recursion.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 LINE_PATTERN = "^" + ",".join([_FIELD] * len(BRONZE_COLUMNS)) + "$"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
@@ -40,15 +41,17 @@ def _classified(lines: DataFrame) -> DataFrame:
     """Lines with their fields split, typed values, and a reason when they cannot be loaded."""
     df = lines.select("line_id", "file_name", "received_at", "line_no", "line_text", _text().alias("_text"))
     df = df.withColumn("_kind", F.when(F.col("_text") == "", "empty").when(F.col("_text") == HEADER, "header"))
+    # With a comma in front, every field is a comma and its text, also an empty first one.
+    df = df.withColumn("_shape_ok", F.col("_text").rlike(LINE_PATTERN)).withColumn(
+        "_raw", F.when(F.col("_shape_ok"), F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(f",({_FIELD})"), 1))
+    )
     fields = []
     for i, name in enumerate(BRONZE_COLUMNS):
-        raw = F.regexp_extract(F.col("_text"), LINE_PATTERN, i + 1)
-        body = F.regexp_replace(F.substring(raw, 2, 1 << 30), '"$', "")
-        value = F.when(raw == "", F.lit(None).cast("string")).when(
-            raw.startswith('"'), F.regexp_replace(body, '""', '"')
-        ).otherwise(raw)
-        fields.append(value.alias(f"_f_{name}"))
-    df = df.select("*", F.col("_text").rlike(LINE_PATTERN).alias("_shape_ok"), *fields)
+        raw = F.get("_raw", F.lit(i))
+        body = F.expr(f"substring(_raw[{i}], 2, char_length(_raw[{i}]) - 2)")
+        value = F.when(raw.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(raw)
+        fields.append(F.nullif(value, F.lit("")).alias(f"_f_{name}"))
+    df = df.select("*", *fields)
     time_text = F.col("_f_event_time")
     parsed_time = F.when(
         time_text.rlike(TIME_PATTERN), F.try_to_timestamp(time_text, F.lit("yyyy-MM-dd HH:mm:ss z"))
@@ -116,12 +119,8 @@ def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def create_bronze(export: DataFrame, bronze_dir: str) -> None:
     """Create bronze from the monthly export when it does not exist yet."""
-    spark = export.sparkSession
-    try:
-        spark.read.parquet(bronze_dir).limit(0).collect()
+    if read_if_present(export.sparkSession, bronze_dir) is not None:
         return
-    except Exception:
-        pass
     rows = export.select(
         *BRONZE_COLUMNS, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("source_line")
     )
@@ -129,10 +128,8 @@ def create_bronze(export: DataFrame, bronze_dir: str) -> None:
 
 
 def loaded_files(spark: SparkSession, manifest_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(manifest_dir).select("file_name").distinct()
-    except Exception:
-        return spark.createDataFrame([], "file_name string")
+    manifest = read_if_present(spark, manifest_dir)
+    return spark.createDataFrame([], "file_name string") if manifest is None else manifest.select("file_name").distinct()
 
 
 def load_event_files(lines: DataFrame, bronze_dir: str, quarantine_dir: str, manifest_dir: str) -> int:

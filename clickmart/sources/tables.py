@@ -6,6 +6,7 @@ Reads select columns by name so Parquet scans prune everything else.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -87,3 +88,13 @@ def read_dashboard_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def read_segment_names(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "segment_names", SEGMENT_NAME_COLUMNS)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -10,14 +10,20 @@ tables are also registered as temporary views for ad hoc SQL.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.sources.tables import read_if_present
+
+
+log = logging.getLogger(__name__)
+
 
 def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 class Warehouse:
@@ -47,15 +53,20 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.root}/_published/run_id={run_id}").select("table_name", "row_count")
 
     def current(self) -> dict[str, str]:
-        """table name -> path of the newest published build."""
-        try:
-            published = self.spark.read.parquet(f"{self.root}/_published")
-        except Exception:
+        """table name -> path that the newest build of that table published."""
+        published = read_if_present(self.spark, f"{self.root}/_published")
+        if published is None:
             return {}
-        latest = published.agg(F.max("run_id")).first()[0]
-        if latest is None:
-            return {}
-        return {r["table_name"]: r["path"] for r in published.where(F.col("run_id") == latest).collect()}
+        newest = published.groupBy("table_name").agg(F.max_by("path", "run_id").alias("path"))
+        return {r["table_name"]: r["path"] for r in newest.collect()}
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table on its own, publish it in place of the old one, and return it read back."""
+        run = new_run_id()
+        count = self.write(name, df, run)
+        self.publish(run, {name: count})
+        log.info("%s: %d rows", name, count)
+        return self.spark.read.parquet(self.path(name, run))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current()[name])

@@ -97,7 +97,7 @@ class ByteBpe:
         return [first, *[" " + part for part in rest]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self._cache([self._chunks(t) for t in texts])
+        return self._cache(self._chunks(t) for t in texts)
 
 
 @functools.lru_cache(maxsize=2)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -30,6 +31,7 @@ END_ID = 2
 FILE_BYTES = 8 << 20
 DIRECTORY_MAGIC, TABLE_MAGIC, CLOSING_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
+_LONE_MARK = re.compile(r"[.,](?<=[^\W_].)(?=[ \n]|\Z)")
 
 
 @functools.lru_cache(maxsize=2)
@@ -46,6 +48,14 @@ def _coder(tokenizer_json: str) -> ChunkCache:
     return ChunkCache(encode)
 
 
+def _chunks(text: str) -> list[str]:
+    """Parts that can be encoded on their own: the tokenizer drops blanks, and no token reaches across one.
+
+    A stop or comma between a letter or digit and a blank is a token of its own, too.
+    """
+    return _LONE_MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+
+
 def checksum(content: bytes) -> int:
     """Checksum of a frame's content in the seek table: the low half of its xxHash64."""
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
@@ -107,9 +117,7 @@ def write_token_files(
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, packer = _coder(tokenizer.value), zstandard.ZstdCompressor(level=3, write_checksum=True)
         for batch in batches:
-            # The tokenizer drops blanks, and no token reaches across one.
-            texts = [(t or "").replace("\n", " ").split(" ") for t in batch["text"]]
-            contents = [ids + end for ids in coder(texts)]
+            contents = [ids + end for ids in coder(_chunks(t or "") for t in batch["text"])]
             yield pd.DataFrame(
                 {
                     "part": np.searchsorted(bounds, batch["doc_id"].to_numpy()).astype(np.int32),

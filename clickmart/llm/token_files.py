@@ -28,6 +28,7 @@ from clickmart.llm.word_cache import ChunkCache
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+CACHED_CHUNKS = 1_000_000  # about 200 MB in each Python worker
 FILE_BYTES = 8 << 20
 DIRECTORY_MAGIC, TABLE_MAGIC, CLOSING_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
@@ -45,7 +46,7 @@ def _coder(tokenizer_json: str) -> ChunkCache:
         for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
             yield np.array(found.ids, dtype="<u4").tobytes()
 
-    return ChunkCache(encode)
+    return ChunkCache(encode, CACHED_CHUNKS)
 
 
 def _chunks(text: str) -> list[str]:

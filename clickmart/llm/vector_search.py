@@ -45,10 +45,13 @@ class MultiIndex:
         """All rows within the smallest radius around ``code`` (0 and 1) that holds ``wanted`` rows."""
         query, tables = np.packbits(code), np.arange(self._tables)[:, None]
         found = np.zeros(self._holders.shape[2], dtype=np.uint8)
+        rows, apart = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32)
         for distance, patterns in enumerate(_AT_DISTANCE):
-            found |= np.bitwise_or.reduce(self._holders[tables, query[:, None] ^ patterns], axis=(0, 1))
-            rows = np.flatnonzero(np.unpackbits(found, count=self._rows))
-            apart = np.bitwise_count(self._codes[rows] ^ query).sum(axis=1, dtype=np.int32)
+            new = np.bitwise_or.reduce(self._holders[tables, query[:, None] ^ patterns], axis=(0, 1)) & ~found
+            found |= new
+            met = np.flatnonzero(np.unpackbits(new, count=self._rows))
+            rows = np.concatenate([rows, met])
+            apart = np.concatenate([apart, np.bitwise_count(self._codes[met] ^ query).sum(axis=1, dtype=np.int32)])
             complete = self._tables * (distance + 1) - 1  # every code this near has been probed
             if np.count_nonzero(apart <= complete) >= wanted:
                 return rows[apart <= np.partition(apart, wanted - 1)[wanted - 1]]

@@ -5,8 +5,8 @@ valid rows, count bots on the valid rows (repeats included), drop them, then
 remove exact repeats and derive calendar, category and flag columns.
 
 Scale notes: bot counting is a partial (map-side) aggregation on ``user_id``;
-the bot list is applied with a left-anti join, which adaptive execution turns
-into a broadcast when the list is small and splits when one user is hot.  The
+the bot list is written first, so that its true size is known when the left-anti
+join is planned: a short list is broadcast and the events are not shuffled for it.  The
 dedup shuffles on all nine columns, so no single key can concentrate rows.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import unknown_if_blank, utc_date, utc_hour, utc_month_start
-from clickmart.sources.tables import BRONZE_COLUMNS
+from clickmart.sources.tables import BRONZE_COLUMNS, stored
 
 VALID_EVENT_TYPES = ("view", "cart", "purchase")
 DEFAULT_MAX_EVENTS = 1000
@@ -75,8 +75,9 @@ def detect_bots(valid: DataFrame, max_events: int = DEFAULT_MAX_EVENTS) -> DataF
 
 
 def remove_bots(valid: DataFrame, bots: DataFrame) -> DataFrame:
-    """Every valid row whose user is not a bot."""
-    return valid.join(bots.select("user_id"), "user_id", "left_anti").select(*BRONZE_COLUMNS)
+    """Every valid row whose user is not a bot.  Finds and writes the bot list when called."""
+    listed = stored(bots.select("user_id"), "bots")
+    return valid.join(listed, "user_id", "left_anti").select(*BRONZE_COLUMNS)
 
 
 def dedupe_events(df: DataFrame) -> DataFrame:

@@ -61,12 +61,17 @@ def choose_k(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.choose_k(scaled_buyers(spark, source_dir), range(2, 9), SEED, STARTS)
 
 
-def segment_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Train k-means and write the cluster prediction table to ``root`` (default: a fresh folder)."""
+def segment_customers(
+    spark: SparkSession, source_dir: str, root: str | None = None, names_dir: str | None = None
+) -> DataFrame:
+    """Train k-means and write the cluster prediction table to ``root`` (default: a fresh folder).
+
+    ``names_dir`` holds the cluster names, if ``source_dir`` does not.
+    """
     table = buyers(spark, source_dir)
     scaled = scaled_buyers(spark, source_dir, table)
     fit = clustering.fit_clusters(scaled, K, SEED, STARTS)
     assigned = clustering.assign_clusters(scaled, fit.centroids)
     rfm = scoring.rfm_scores(table)
-    labelled = clustering.label_clusters(assigned, fit.centroids, rfm, read_segment_names(spark, source_dir))
+    labelled = clustering.label_clusters(assigned, fit.centroids, rfm, read_segment_names(spark, names_dir or source_dir))
     return Warehouse(spark, root or scratch_path(spark, "warehouse")).replace("cluster_predictions", labelled)

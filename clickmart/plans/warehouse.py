@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import cleaning, quality, rollups
-from clickmart.plans.inputs import customer_features, silver_events, silver_products, silver_users
+from clickmart.plans.inputs import AS_OF, cleaned_events, silver_events, silver_products, silver_users
 from clickmart.session import scratch_path
-from clickmart.sources.tables import read_shop_events
+from clickmart.sources.tables import read_shop_events, stored
 from clickmart.sources.warehouse import Warehouse
 
 MAX_EVENTS = cleaning.DEFAULT_MAX_EVENTS
@@ -57,7 +57,7 @@ def add_event_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_silver_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, root, "silver_events", silver_events(spark, source_dir, MAX_EVENTS))
+    return _replaced(spark, root, "silver_events", cleaned_events(spark, source_dir, MAX_EVENTS))
 
 
 def dominant_product_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,11 +69,11 @@ def product_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_silver_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, root, "silver_products", silver_products(spark, source_dir))
+    return _replaced(spark, root, "silver_products", rollups.product_summary(silver_events(spark, source_dir)))
 
 
 def build_silver_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, root, "silver_users", silver_users(spark, source_dir))
+    return _replaced(spark, root, "silver_users", rollups.user_summary(silver_events(spark, source_dir)))
 
 
 def build_dim_product(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -93,7 +93,8 @@ def build_fact_purchases(spark: SparkSession, source_dir: str, root: str | None
 
 
 def build_customer_features(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, root, "customer_features", customer_features(spark, source_dir))
+    features = rollups.customer_features(silver_events(spark, source_dir), AS_OF)
+    return _replaced(spark, root, "customer_features", features)
 
 
 def check_bronze_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,28 +106,37 @@ def check_accepted_event_types(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicate_keys(_built_tables(spark, source_dir))
+    return quality.duplicate_keys(_keyed_tables(spark, _events_once(spark, source_dir)))
 
 
 def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_report(_built_tables(spark, source_dir))
+    events = _events_once(spark, source_dir)
+    facts = rollups.fact_events(events)
+    return quality.quality_report(
+        _keyed_tables(spark, events)
+        | {
+            "bronze_events": read_shop_events(spark, source_dir),
+            "silver_events": events,
+            "fact_events": facts,
+            "fact_purchases": rollups.fact_purchases(facts),
+        }
+    )
+
 
+def _events_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned events as a written table: each data test reads them, none repeats the cleaning."""
+    return stored(silver_events(spark, source_dir), "silver-events")
 
-def _built_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The warehouse tables as lazy plans (for the data tests)."""
-    events = silver_events(spark, source_dir)
+
+def _keyed_tables(spark: SparkSession, events: DataFrame) -> dict[str, DataFrame]:
+    """The tables whose keys must be unique, as lazy plans over the cleaned events."""
     products = rollups.product_summary(events)
     users = rollups.user_summary(events)
-    facts = rollups.fact_events(events)
     return {
-        "bronze_events": read_shop_events(spark, source_dir),
-        "silver_events": events,
         "silver_products": products,
         "silver_users": users,
         "dim_date": rollups.dim_date(spark),
         "dim_product": rollups.dim_product(products),
         "dim_user": rollups.dim_user(users),
-        "fact_events": facts,
-        "fact_purchases": rollups.fact_purchases(facts),
         "customer_features": rollups.customer_features(events),
     }

@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickmart.session import scratch_path
+
 # The nine columns of a raw (bronze) event, in export order.
 BRONZE_COLUMNS = [
     "event_time",
@@ -98,3 +100,10 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, so that Spark knows its true size."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from clickmart.operators import clustering
-from clickmart.plans import dashboard, warehouse
+from clickmart.plans import dashboard, segments, warehouse
 from clickmart.sources import event_files
 from clickmart.sources.tables import BRONZE_COLUMNS, read_shop_events
 from clickmart.sources.warehouse import Warehouse
@@ -54,3 +54,23 @@ def test_build_replaces_its_table(spark, tmp_path):
     assert warehouse.build_silver_users(spark, source, root).count() == first
     published = Warehouse(spark, root)
     assert set(published.current()) == {"silver_users", "dim_user"} and published.table("silver_users").count() == first
+
+
+def test_jobs_read_a_published_warehouse(spark, tmp_path, sf0001):
+    root = str(tmp_path / "warehouse")
+    for build in (warehouse.build_silver_events, warehouse.build_silver_products, warehouse.build_silver_users, warehouse.build_customer_features):
+        build(spark, sf0001, root)
+    for job in (dashboard.daily_revenue, dashboard.view_only_share, dashboard.top_product_overlap, segments.rfm_distribution):
+        assert sorted(map(tuple, job(spark, root).collect())) == sorted(map(tuple, job(spark, sf0001).collect()))
+    assert "shop_events" not in "".join(dashboard.daily_revenue(spark, root).inputFiles())
+
+
+def test_short_bot_list_leaves_the_events_in_place(spark, sf0001):
+    """Even where the events themselves are far too large to be broadcast or estimated small."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = warehouse.remove_bots(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.storage import stored
+from clickmart.sources.tables import stored
 
 
 def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:

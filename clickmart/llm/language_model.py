@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.storage import stored
+from clickmart.sources.tables import stored
 
 BLOCK_TOKENS = 1_000_000
 RANGE_KEYS = 2_000_000

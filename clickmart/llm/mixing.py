@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.storage import stored
+from clickmart.sources.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)

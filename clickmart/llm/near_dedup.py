@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.components import connected_components
-from clickmart.llm.storage import stored
+from clickmart.sources.tables import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8

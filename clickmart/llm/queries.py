@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.llm import byte_bpe, language_id, language_model, line_dedup, mixing, near_dedup, personal_data, token_files, vector_dedup, vector_search
-from clickmart.llm.storage import stored
+from clickmart.sources.tables import stored
 from clickmart.session import scratch_path
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from clickmart.llm.binary_codes import bits_of, learn_rotations, sample_vectors, usable
 from clickmart.llm.components import connected_components
-from clickmart.llm.storage import stored
+from clickmart.sources.tables import stored
 
 MIN_COSINE = 0.98
 MISS = 1e-5

@@ -25,8 +25,6 @@ BLOCK_ROWS = 4096
 QUERY_BLOCK_ROWS = 4096
 CANDIDATES_PER_NEIGHBOUR = 12
 _VALUES = np.arange(1 << SUBSTRING_BITS, dtype=np.uint8)
-# The bit patterns with 0, 1, ... bits set: a value's neighbours at each distance.
-_AT_DISTANCE = [_VALUES[np.bitwise_count(_VALUES) == d] for d in range(SUBSTRING_BITS + 1)]
 
 
 class MultiIndex:
@@ -37,17 +35,25 @@ class MultiIndex:
         self._codes = np.packbits(bits, axis=1)
         self._tables = self._codes.shape[1]
         # For each substring and value, the rows that hold it, as a packed set.
-        self._holders = np.stack(
-            [np.packbits(self._codes[:, t] == _VALUES[:, None], axis=1) for t in range(self._tables)]
-        )
+        holders = np.stack([np.packbits(self._codes[:, t] == _VALUES[:, None], axis=1) for t in range(self._tables)])
+        self._within = [holders]
+
+    def _holders_within(self, distance: int) -> np.ndarray:
+        """The same for values up to ``distance`` bits away: each step joins the sets one flipped bit away."""
+        while len(self._within) <= distance:
+            near = self._within[-1].copy()
+            for bit in range(SUBSTRING_BITS):
+                near |= self._within[-1][:, _VALUES ^ np.uint8(1 << bit)]
+            self._within.append(near)
+        return self._within[distance]
 
     def within(self, code: np.ndarray, wanted: int) -> np.ndarray:
         """All rows within the smallest radius around ``code`` (0 and 1) that holds ``wanted`` rows."""
-        query, tables = np.packbits(code), np.arange(self._tables)[:, None]
-        found = np.zeros(self._holders.shape[2], dtype=np.uint8)
+        query, tables = np.packbits(code), np.arange(self._tables)
+        found = np.zeros(self._within[0].shape[2], dtype=np.uint8)
         rows, apart = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32)
-        for distance, patterns in enumerate(_AT_DISTANCE):
-            new = np.bitwise_or.reduce(self._holders[tables, query[:, None] ^ patterns], axis=(0, 1)) & ~found
+        for distance in range(SUBSTRING_BITS + 1):
+            new = np.bitwise_or.reduce(self._holders_within(distance)[tables, query], axis=0) & ~found
             found |= new
             met = np.flatnonzero(np.unpackbits(new, count=self._rows))
             rows = np.concatenate([rows, met])

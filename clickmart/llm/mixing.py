@@ -97,7 +97,7 @@ def mix_sources(
         .select("source_no", "bucket", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("start"))
     )
     within = (
-        Window.partitionBy("source_no", "bucket").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("source_no", "bucket").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     )
     size, epochs = F.col("size"), F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_epochs))
     rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,20 +120,20 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     if not languages:
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)))
 
-    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FEATURES, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                seen[ngram_counts(text)[0]] += 1
+            for text in batch.column("text"):
+                seen[ngram_counts(text.as_py())[0]] += 1
         found = np.flatnonzero(seen)
-        yield pd.DataFrame({"ngram": found, "documents": seen[found]})
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(seen[found])], ["ngram", "documents"])
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, counts = zip(*map(ngram_counts, batch["text"]))
             yield pd.DataFrame({"lang": batch["lang"], "found": found, "counts": counts})
 
-    counted = rows.select("text").mapInPandas(frequencies, "ngram int, documents long").groupBy("ngram").sum("documents")
+    counted = rows.select("text").mapInArrow(frequencies, "ngram int, documents long").groupBy("ngram").sum("documents")
     idf = np.full(FEATURES, 1 + np.log1p(sum(sizes.values())))
     for ngram, documents in counted.collect():  # at most FEATURES rows
         idf[ngram] -= np.log1p(documents)
@@ -165,10 +166,11 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
         for texts in batches:
-            yield pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+            yield pa.array([shared.value.predict(t.as_py()) for t in texts], kind)
 
     return documents.select("doc_id", predict("text").alias("found"), F.struct("*").alias("document")).select(
         "doc_id", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), "document"

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-@functools.lru_cache(maxsize=300_000)
+@functools.lru_cache(maxsize=100_000)
 def _word_hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word)
 
@@ -122,27 +123,33 @@ def band_keys(units: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketch(texts: pd.Series) -> pd.DataFrame:
-    units = [shingle_units(t) for t in texts]
-    return pd.DataFrame({"weight": [len(u) for u in units], "bands": [band_keys(u) for u in units]})
+# Both turn one text at a time into a Python string, so a batch of long texts is held only once.
+def _sketch(texts: pa.Array) -> pa.Array:
+    weights, bands = [], []
+    for text in texts:
+        units = shingle_units(text.as_py())
+        weights.append(len(units))
+        bands.append(band_keys(units))
+    return pa.StructArray.from_arrays([pa.array(weights, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], ["weight", "bands"])
 
 
-def _units(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingle_units(t).view(np.int64) for t in texts])
+def _units(texts: pa.Array) -> pa.Array:
+    return pa.array([shingle_units(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
 def _linked(pairs: DataFrame, shingled: DataFrame, min_similarity: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) that are similar enough."""
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [similarity(a, b) >= min_similarity for a, b in zip(batch["units_a"], batch["units_b"])]
-            yield batch.loc[near, ["a", "b"]]
+            both = zip(batch.column("units_a"), batch.column("units_b"))
+            near = [similarity(a.values.to_numpy(), b.values.to_numpy()) >= min_similarity for a, b in both]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return (
         pairs.join(shingled.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")
         .join(shingled.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
-        .mapInPandas(compare, "a long, b long")
+        .mapInArrow(compare, "a long, b long")
     )
 
 
@@ -231,7 +238,7 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     of more than two has further links to join it.
     """
     text = F.coalesce("text", F.lit(""))
-    sketch = F.pandas_udf(_sketch, "weight long, bands array<long>")
+    sketch = F.arrow_udf(_sketch, "weight long, bands array<long>")
     rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text.alias("text"))
     sketched = stored(
         rows.select("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), sketch("text").alias("s")),
@@ -255,7 +262,7 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     shingled = stored(
         rows.join(involved, "doc_id", "left_semi")
         .groupBy("doc_id").agg(F.min_by("text", version).alias("text"))
-        .select("doc_id", F.pandas_udf(_units, "array<long>")("text").alias("units")),
+        .select("doc_id", F.arrow_udf(_units, "array<long>")("text").alias("units")),
         "shared-shingles",
     )
 

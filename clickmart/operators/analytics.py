@@ -363,6 +363,19 @@ def category_conversion(events: DataFrame) -> DataFrame:
     )
 
 
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Products that a user put in the cart and did not buy then or later, with time and price of the last cart event."""
+    last_cart = F.max(F.when(F.col("is_cart") == 1, F.struct("event_time", "price")))
+    last_purchase = F.max(F.when(F.col("is_purchase") == 1, F.col("event_time")))
+    return (
+        events.where((F.col("is_cart") == 1) | (F.col("is_purchase") == 1))
+        .groupBy("user_id", "product_id")
+        .agg(last_cart.alias("cart"), last_purchase.alias("bought_at"))
+        .where(F.col("cart").isNotNull() & (F.col("bought_at").isNull() | (F.col("bought_at") < F.col("cart.event_time"))))
+        .select("user_id", "product_id", F.col("cart.event_time").alias("carted_at"), "cart.price")
+    )
+
+
 def segment_revenue_share(features: DataFrame, preds: DataFrame) -> DataFrame:
     """Each cluster's share of buyers and of revenue (monetary)."""
     joined = preds.select("user_id", "cluster_label").join(features.select("user_id", "monetary"), "user_id")
@@ -455,6 +468,15 @@ FULL JOIN (SELECT product_id, CAST(row_number() OVER (ORDER BY total_purchases D
            FROM products ORDER BY total_purchases DESC, product_id LIMIT 10) b USING (product_id)
 JOIN products p USING (product_id)""", *_r.DOMINANT_CTES, _r.METRICS_CTE, _r.PRODUCTS_CTE)
 
+ABANDONED_CARTS_SQL = over_silver("""
+SELECT user_id, product_id, event_time AS carted_at, max(price) AS price
+FROM silver c
+WHERE is_cart = 1 AND NOT EXISTS (
+    SELECT 1 FROM silver l
+    WHERE l.user_id = c.user_id AND l.product_id = c.product_id
+      AND ((l.is_cart = 1 AND l.event_time > c.event_time) OR (l.is_purchase = 1 AND l.event_time >= c.event_time)))
+GROUP BY user_id, product_id, event_time""")
+
 CATEGORY_CONVERSION_SQL = over_silver("""
 SELECT category_level1, CAST(sum(is_view) AS BIGINT) AS views, CAST(sum(is_purchase) AS BIGINT) AS purchases,
        CASE WHEN sum(is_view) = 0 THEN NULL ELSE sum(is_purchase) / sum(is_view) END AS conversion

@@ -179,6 +179,17 @@ def dim_date(spark: SparkSession, start: str = "2019-11-01", end: str = "2019-11
     days = spark.range(0, (last - first).days + 1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_day")
     )
+    return calendar(days)
+
+
+def event_days(events: DataFrame) -> DataFrame:
+    """Every day from the first event to the last, days without events included."""
+    span = events.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    return span.select(F.explode(F.sequence("first", "last")).alias("date_day"))
+
+
+def calendar(days: DataFrame) -> DataFrame:
+    """The calendar attributes of each ``date_day``."""
     dow = (F.dayofweek("date_day") - 1).cast("int")
     return days.select(
         yyyymmdd("date_day").alias("date_id"),
@@ -336,4 +347,9 @@ DIM_USER_SQL = over_silver(
 )
 FACT_EVENTS_SQL = over_silver("SELECT * FROM facts", FACTS_CTE)
 FACT_PURCHASES_SQL = over_silver("SELECT * FROM purchases", FACTS_CTE, PURCHASES_CTE)
+DIM_DATE_SQL = over_silver("""
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
+       dayname(d) AS day_name, monthname(d) AS month_name, dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS d FROM silver)""")
 CUSTOMER_FEATURES_SQL = over_silver("SELECT * FROM features", USER_AGG_CTE, FEATURES_CTE)

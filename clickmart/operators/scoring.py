@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.functions import money_sum
 from clickmart.operators.cleaning import over_silver
 from clickmart.operators.numbering import number_rows
 
@@ -107,6 +108,18 @@ def rfm_scores(buyers: DataFrame) -> DataFrame:
     return rfm_segments(r.join(fm, "user_id"))
 
 
+def segment_migration(earlier: DataFrame, later: DataFrame, features: DataFrame) -> DataFrame:
+    """Buyers and their ``monetary`` by the RFM segment they had in ``earlier`` and have in ``later``."""
+    before = earlier.select("user_id", F.col("rfm_segment").alias("before"))
+    return (
+        later.select("user_id", F.col("rfm_segment").alias("to_segment"))
+        .join(features.select("user_id", "monetary"), "user_id")
+        .join(before, "user_id", "left")
+        .groupBy(F.coalesce("before", F.lit("Not yet a buyer")).alias("from_segment"), "to_segment")
+        .agg(F.count(F.lit(1)).alias("customers"), money_sum("monetary").cast("double").alias("monetary"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view named shop_events.
 BUYERS_CTE = """buyers AS (
     SELECT user_id, coalesce(recency_days, 0) AS recency_days, coalesce(frequency, 0) AS frequency,

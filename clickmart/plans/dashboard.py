@@ -62,3 +62,7 @@ def top_product_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.category_conversion(silver_events(spark, source_dir))
+
+
+def find_abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.abandoned_carts(silver_events(spark, source_dir))

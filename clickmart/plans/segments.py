@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickmart.operators import analytics, clustering, scoring
-from clickmart.plans.inputs import customer_features
+from clickmart.operators import analytics, clustering, rollups, scoring
+from clickmart.plans.inputs import AS_OF, customer_features, silver_events
 from clickmart.session import checkpoint_root, scratch_path
-from clickmart.sources.tables import read_segment_names
+from clickmart.sources.tables import read_segment_names, stored
 from clickmart.sources.warehouse import Warehouse
 
 K = 4
 SEED = 42
 STARTS = 10
+MID_MONTH = "2019-11-15"
 
 
 def buyer_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,6 +43,18 @@ def rfm_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.rfm_distribution(rfm_scores(spark, source_dir))
 
 
+def track_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How buyers moved between RFM segments from mid-month to month's end, and their spending."""
+    events = stored(silver_events(spark, source_dir), "silver-events")
+
+    def snapshot(as_of: str) -> DataFrame:
+        known = events if as_of == AS_OF else events.where(F.col("event_date") <= F.lit(as_of).cast("date"))
+        return stored(scoring.buyer_features(rollups.customer_features(known, as_of)), "buyers")
+
+    earlier, later = snapshot(MID_MONTH), snapshot(AS_OF)
+    return scoring.segment_migration(scoring.rfm_scores(earlier), scoring.rfm_scores(later), later)
+
+
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.standardize_features(buyers(spark, source_dir))
 

@@ -84,6 +84,11 @@ def build_dim_user(spark: SparkSession, source_dir: str, root: str | None = None
     return _replaced(spark, root, "dim_user", rollups.dim_user(silver_users(spark, source_dir)))
 
 
+def build_dim_date(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    days = rollups.event_days(silver_events(spark, source_dir))
+    return _replaced(spark, root, "dim_date", rollups.calendar(days))
+
+
 def build_fact_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     return _replaced(spark, root, "fact_events", rollups.fact_events(silver_events(spark, source_dir)))
 

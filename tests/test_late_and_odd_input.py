@@ -74,3 +74,12 @@ def test_short_bot_list_leaves_the_events_in_place(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_segment_migration_adds_up_to_the_segments(spark, sf0001):
+    moved = segments.track_segment_migration(spark, sf0001).toPandas()
+    features = segments.buyer_features(spark, sf0001).toPandas()
+    sizes = {r.rfm_segment: r[1] for r in segments.rfm_distribution(spark, sf0001).collect()}
+    assert moved.groupby("to_segment").customers.sum().to_dict() == sizes
+    assert abs(moved.monetary.sum() - features.monetary.sum()) < 1e-6
+    assert "Not yet a buyer" in set(moved.from_segment) and len(set(moved.from_segment)) > 1

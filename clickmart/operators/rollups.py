@@ -327,7 +327,7 @@ DIM_DATE_CTE = """dim_date AS (
            CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
            CAST(dayofweek(d) AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name,
            strftime(d, '%B') AS month_name, dayofweek(d) IN (0, 6) AS is_weekend
-    FROM (SELECT CAST(unnest(generate_series(DATE '2019-11-01', DATE '2019-11-30', INTERVAL 1 DAY)) AS DATE) AS d))"""
+    FROM (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS d FROM silver))"""
 
 DOMINANT_PRODUCT_ATTRIBUTES_SQL = over_silver("SELECT * FROM dominant", *DOMINANT_CTES)
 PRODUCT_METRICS_SQL = over_silver("SELECT * FROM metrics", METRICS_CTE)

@@ -59,7 +59,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     events = spark.read.parquet(wh.path("silver_events", run))
     counts["silver_products"] = wh.write("silver_products", rollups.product_summary(events), run)
     counts["silver_users"] = wh.write("silver_users", rollups.user_summary(events), run)
-    counts["dim_date"] = wh.write("dim_date", rollups.dim_date(spark), run)
+    counts["dim_date"] = wh.write("dim_date", rollups.calendar(rollups.event_days(events)), run)
     products = spark.read.parquet(wh.path("silver_products", run))
     users = spark.read.parquet(wh.path("silver_users", run))
     counts["dim_product"] = wh.write("dim_product", rollups.dim_product(products), run)

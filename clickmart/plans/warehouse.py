@@ -111,14 +111,14 @@ def check_accepted_event_types(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicate_keys(_keyed_tables(spark, _events_once(spark, source_dir)))
+    return quality.duplicate_keys(_keyed_tables(_events_once(spark, source_dir)))
 
 
 def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     events = _events_once(spark, source_dir)
     facts = rollups.fact_events(events)
     return quality.quality_report(
-        _keyed_tables(spark, events)
+        _keyed_tables(events)
         | {
             "bronze_events": read_shop_events(spark, source_dir),
             "silver_events": events,
@@ -133,14 +133,14 @@ def _events_once(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored(silver_events(spark, source_dir), "silver-events")
 
 
-def _keyed_tables(spark: SparkSession, events: DataFrame) -> dict[str, DataFrame]:
+def _keyed_tables(events: DataFrame) -> dict[str, DataFrame]:
     """The tables whose keys must be unique, as lazy plans over the cleaned events."""
     products = rollups.product_summary(events)
     users = rollups.user_summary(events)
     return {
         "silver_products": products,
         "silver_users": users,
-        "dim_date": rollups.dim_date(spark),
+        "dim_date": rollups.calendar(rollups.event_days(events)),
         "dim_product": rollups.dim_product(products),
         "dim_user": rollups.dim_user(users),
         "customer_features": rollups.customer_features(events),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from clickmart.operators import clustering
-from clickmart.plans import dashboard, segments, warehouse
+from clickmart.plans import dashboard, ingest, segments, warehouse
 from clickmart.sources import event_files
 from clickmart.sources.tables import BRONZE_COLUMNS, read_shop_events
 from clickmart.sources.warehouse import Warehouse
@@ -65,6 +65,22 @@ def test_jobs_read_a_published_warehouse(spark, tmp_path, sf0001):
     assert "shop_events" not in "".join(dashboard.daily_revenue(spark, root).inputFiles())
 
 
+def test_full_build_has_a_calendar_row_for_every_event(spark, tmp_path, sf0001):
+    root = str(tmp_path / "warehouse")
+    counts = {r.table_name: r.row_count for r in ingest.build_warehouse(spark, sf0001, root).collect()}
+    built = Warehouse(spark, root)
+    days = {r.date_id for r in built.table("dim_date").collect()}
+    assert {r.date_id for r in built.table("fact_events").select("date_id").distinct().collect()} <= days
+    first, last = built.table("silver_events").agg(F.min("event_date"), F.max("event_date")).first()
+    assert counts["dim_date"] == len(days) == (last - first).days + 1
+
+
+def test_key_tests_cover_the_calendar_of_the_events(spark, sf0001):
+    events = warehouse.silver_events(spark, sf0001)
+    tested = warehouse._keyed_tables(events)["dim_date"]
+    assert tested.count() == warehouse.build_dim_date(spark, sf0001).count()
+
+
 def test_short_bot_list_leaves_the_events_in_place(spark, sf0001):
     """Even where the events themselves are far too large to be broadcast or estimated small."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

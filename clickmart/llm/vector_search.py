@@ -3,8 +3,11 @@
 Every vector gets a binary code.  The code is split into substrings, and an index of
 each substring's values leads to the vectors that hold them.  If two codes differ in at
 most r of their bits, one of m substrings differs in at most r / m bits, so probing the
-values at that distance finds every code within the radius.  The radius grows until
-enough codes lie inside; these are ranked by the original vectors.
+values at that distance finds every code within the radius.
+
+The share of differing bits estimates the angle, and with the vector's length the inner
+product.  The radius grows until no vector outside can have one of the largest estimates;
+the vectors with these are ranked by their original components.
 
 Vectors and queries are dealt into blocks, and a task searches one block of vectors for
 one block of queries, so its memory has a bound whatever the size of the tables.
@@ -28,10 +31,11 @@ _VALUES = np.arange(1 << SUBSTRING_BITS, dtype=np.uint8)
 
 
 class MultiIndex:
-    """Codes (0 and 1, a row each) indexed by every substring of eight bits."""
+    """Codes (0 and 1, a row each) of vectors of given lengths, indexed by every substring of eight bits."""
 
-    def __init__(self, bits: np.ndarray):
-        self._rows = len(bits)
+    def __init__(self, bits: np.ndarray, lengths: np.ndarray):
+        self._rows, self._lengths = bits.shape[0], lengths
+        self._cosines = np.cos(np.pi * np.arange(bits.shape[1] + 1) / bits.shape[1])  # by number of differing bits
         self._codes = np.packbits(bits, axis=1)
         self._tables = self._codes.shape[1]
         # For each substring and value, the rows that hold it, as a packed set.
@@ -47,21 +51,24 @@ class MultiIndex:
             self._within.append(near)
         return self._within[distance]
 
-    def within(self, code: np.ndarray, wanted: int) -> np.ndarray:
-        """All rows within the smallest radius around ``code`` (0 and 1) that holds ``wanted`` rows."""
+    def likeliest(self, code: np.ndarray, wanted: int) -> np.ndarray:
+        """The ``wanted`` rows, and ties, with the largest estimated inner products with a vector of this code."""
         query, tables = np.packbits(code), np.arange(self._tables)
         found = np.zeros(self._within[0].shape[2], dtype=np.uint8)
-        rows, apart = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32)
+        rows, estimates, unmet = np.empty(0, dtype=np.int64), np.empty(0), self._lengths.copy()
         for distance in range(SUBSTRING_BITS + 1):
             new = np.bitwise_or.reduce(self._holders_within(distance)[tables, query], axis=0) & ~found
             found |= new
             met = np.flatnonzero(np.unpackbits(new, count=self._rows))
+            apart = np.bitwise_count(self._codes[met] ^ query).sum(axis=1, dtype=np.int32)
             rows = np.concatenate([rows, met])
-            apart = np.concatenate([apart, np.bitwise_count(self._codes[met] ^ query).sum(axis=1, dtype=np.int32)])
-            complete = self._tables * (distance + 1) - 1  # every code this near has been probed
-            if np.count_nonzero(apart <= complete) >= wanted:
-                return rows[apart <= np.partition(apart, wanted - 1)[wanted - 1]]
-        return rows
+            estimates = np.concatenate([estimates, self._lengths[met] * self._cosines[apart]])
+            unmet[met] = 0
+            nearest_unmet = min(self._tables * (distance + 1), len(self._cosines) - 1)
+            if np.count_nonzero(estimates > unmet.max() * max(self._cosines[nearest_unmet], 0)) >= wanted:
+                break
+        least = np.partition(estimates, -wanted)[-wanted]
+        return rows[estimates >= least - 1e-6 * abs(least)]  # equal lengths differ by rounding
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -88,11 +95,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         if block.empty or asked.empty:
             return empty
         ids, held = block["vec_id"].to_numpy(), np.stack(block["embedding"]).astype(np.float64)
-        index = MultiIndex(bits_of(held, rotations))
+        index = MultiIndex(bits_of(held, rotations), np.linalg.norm(held, axis=1))
         found = []
         questions = np.stack(asked["embedding"]).astype(np.float64)
         for query_id, question, code in zip(asked["vec_id"], questions, bits_of(questions, rotations)):
-            near = index.within(code, min(wanted, len(ids)))
+            near = index.likeliest(code, min(wanted, len(ids)))
             near = near[ids[near] != query_id]
             scores = (held[near] * question).sum(axis=1)
             best = np.lexsort((ids[near], -scores))[:k]

@@ -48,6 +48,17 @@ def test_search_recall_and_scores(vectors):
     assert hits >= 0.9 * 20 * len(found) and set(found) == set(ids[ids % 20 == 0].tolist())
 
 
+def test_search_finds_long_vectors_at_wide_angles(spark):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((vector_search.BLOCK_ROWS + 2000, 64)) * np.exp(0.5 * rng.standard_normal((vector_search.BLOCK_ROWS + 2000, 1)))
+    x[7] *= 50  # one far longer than all others
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(rows, F.col("vec_id") % 100 == 0).collect()}
+    queries = range(0, len(x), 100)
+    best = {(i, int(j)) for i in queries for j in [j for j in np.argsort(-(x @ x[i])) if j != i][:20]}
+    assert len(found & best) >= 0.95 * len(best)
+
+
 def test_links_equal_brute_force(vectors):
     ids, x, labels = _usable(vectors)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)

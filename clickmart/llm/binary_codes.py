@@ -21,6 +21,13 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
+def usual_dimensions(vectors: DataFrame) -> int:
+    """The number of components that most vectors have, the larger of equally common ones; 1 without vectors."""
+    sizes = vectors.groupBy(F.size("embedding").alias("dimensions")).count()
+    first = sizes.orderBy(F.desc("count"), F.desc("dimensions")).first()
+    return first["dimensions"] if first else 1
+
+
 def sample_vectors(vectors: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """About ``sample_rows`` of the ``count`` vectors, chosen by a hash of ``vec_id``, each of length 1."""
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) / 1_000_003.0

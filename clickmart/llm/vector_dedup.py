@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from clickmart.llm.binary_codes import bits_of, learn_rotations, sample_vectors, usable
+from clickmart.llm.binary_codes import bits_of, learn_rotations, sample_vectors, usable, usual_dimensions
 from clickmart.llm.components import connected_components
 from clickmart.sources.tables import stored
 
@@ -76,14 +76,13 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, miss: float
     Two vectors are linked if their labels are equal and not null and their cosine, in
     double precision, is at least ``min_cosine``.  ``component_id`` is the smallest
     ``vec_id`` reachable by links, and ``kept`` marks that one.  Null or zero vectors,
-    those with null or non-finite components, and those of another length than the first
-    usable one are linked with nothing and stay.  Rows that share a ``vec_id`` count as
+    those with null or non-finite components, and those with another number of components
+    than most are linked with nothing and stay.  Rows that share a ``vec_id`` count as
     one vector, the first by label and components.  An empty table gives an empty table.
     """
     rows = vectors.select("vec_id", "label", "embedding").where(F.col("label").isNotNull() & usable(F.col("embedding")))
     rows = rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.*")
-    first = rows.select(F.size("embedding")).orderBy("vec_id").first()
-    dimensions = first[0] if first else 1
+    dimensions = usual_dimensions(rows)
     rows = rows.where(F.size("embedding") == dimensions)
     count = rows.count()
     width, tables = code_shape(count, min_cosine, miss)

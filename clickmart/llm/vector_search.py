@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.binary_codes import bits_of, learn_rotations, sample_vectors, usable
+from clickmart.llm.binary_codes import bits_of, learn_rotations, sample_vectors, usable, usual_dimensions
 
 CODE_BITS = 256
 SUBSTRING_BITS = 8
@@ -77,13 +77,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     Returns ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``, ties to the smaller
     ``vec_id``; all other rows if there are fewer than ``k``.  ``is_query`` is a condition
     on the rows.  Null or zero vectors, those with null or non-finite components, and
-    those of another length than the first usable one take no part.  Repeated rows are
+    those with another number of components than most take no part.  Repeated rows are
     neighbours of each other unless they share a ``vec_id``.  An empty table gives an
     empty table.
     """
     rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(usable(F.col("embedding")))
-    first = rows.select(F.size("embedding")).orderBy("vec_id").first()
-    dimensions = first[0] if first else 1
+    dimensions = usual_dimensions(rows)
     rows = rows.where(F.size("embedding") == dimensions)
     count, queries = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
     rotations = learn_rotations(sample_vectors(rows, count), dimensions, CODE_BITS)

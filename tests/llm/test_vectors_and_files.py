@@ -75,6 +75,12 @@ def test_links_equal_brute_force(vectors):
         assert r.kept == (r.vec_id == r.component_id)
 
 
+def test_one_truncated_vector_leaves_the_others_in(spark, vectors):
+    rows = spark.createDataFrame([(-1, [1.0, 2.0], 0)], SCHEMA).union(vectors)  # cut short for the test
+    assert vector_search.nearest(rows, F.col("vec_id") == 0).count() == 20
+    assert vector_dedup.link_vectors(rows).where("n_links > 0").count() > 80
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 200)] + [(1000 + i, 1000) for i in range(300)] + [(5, 5), (None, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

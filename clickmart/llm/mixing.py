@@ -62,25 +62,33 @@ def mix_sources(
     weights: Sequence[float] = SOURCE_WEIGHTS,
     max_epochs: int = MAX_EPOCHS,
     seed: int = SEED,
+    with_document: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``.
 
     Sources in code-point order, null last, carry ``weights`` in turn.  ``size`` counts
     words; ``taken`` is the number of words that the mix takes, repeats counted, so that a
     source's sum meets its target; ``copies`` rounds that to whole documents.  No document
-    is taken more than ``max_epochs`` times.  Keys come from ``seed`` and ``doc_id``: a
-    rerun takes the same words.
+    is taken more than ``max_epochs`` times.  Keys come from ``seed`` and ``doc_id``, or the
+    text where that is null: a rerun takes the same words.  ``with_document`` adds the input
+    row as a struct, ``document``.
 
     A null or empty text has size 0 and is never taken.  Repeated rows are taken one by
     one.  An empty table gives an empty table.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_count(text, F.lit(WORD)).cast("long")
+    document = [F.struct("*").alias("document")] if with_document else []
+    passed = ["document"] if with_document else []
     sized = stored(
-        documents.select("doc_id", "source", words.alias("size"), F.char_length(text).alias("characters")),
+        documents.select(
+            "doc_id", "source", words.alias("size"), F.char_length(text).alias("characters"),
+            F.xxhash64(text).alias("version"), *document,
+        ),
         "mixing-sizes",
     )
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    drawn_by = F.coalesce("doc_id", "version")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), drawn_by), 11) + 0.5) / float(1 << 53)
     targets = stored(source_targets(sized, weights, max_epochs), "mixing-targets")
     drawn = (
         sized.alias("d")
@@ -88,7 +96,7 @@ def mix_sources(
         .withColumn("key", -F.log(uniform) / quality_weight(F.col("size"), F.col("characters")))
         .withColumn("buckets", F.ceil(F.col("source_rows") / BUCKET_ROWS))
         .withColumn("bucket", F.least(F.floor((1 - F.exp(-F.col("key"))) * F.col("buckets")), F.col("buckets") - 1))
-        .select("doc_id", "size", "source_no", "source_size", "target", "key", "bucket")
+        .select("doc_id", "size", "source_no", "source_size", "target", "key", "bucket", "version", *passed)
     )
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -97,7 +105,9 @@ def mix_sources(
         .select("source_no", "bucket", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("start"))
     )
     within = (
-        Window.partitionBy("source_no", "bucket").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("source_no", "bucket")
+        .orderBy("key", "doc_id", "size", "version")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
     size, epochs = F.col("size"), F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_epochs))
     rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
@@ -107,6 +117,6 @@ def mix_sources(
     return (
         drawn.withColumn("running", F.sum("size").over(within))
         .join(starts, ["source_no", "bucket"])
-        .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), *passed)
         .withColumn("copies", F.when(size == 0, 0).otherwise(F.round(F.col("taken") / size)).cast("int"))
     )

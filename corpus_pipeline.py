@@ -40,9 +40,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat each document as often as the mix takes it; documents that it leaves out go."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where(F.col("copies") > 0)
-    rows = docs.select("doc_id", F.struct("*").alias("document")).join(copies, "doc_id")
-    return rows.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    mixed = mixing.mix_sources(docs, with_document=True).where(F.col("copies") > 0)
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from clickmart.llm import byte_bpe, language_id, language_model, line_dedup, mixing, near_dedup, personal_data
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept_text string"
@@ -68,6 +69,12 @@ def test_mixing_meets_targets(docs):
     assert sorted(rows) == sorted(mixing.mix_sources(docs).collect())
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    rows = [(None if i % 2 else i, _prose(i, 50), "en", "a", None) for i in range(10)]  # one source: all are taken once
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(r[1] for r in rows)
+
+
 def test_byte_bpe_equals_the_rank_encoder_and_decodes(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
     with open(path, "rb") as f:

@@ -18,8 +18,14 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those whose language the model cannot tell."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Drop documents without a letter, and those whose language the model cannot tell.
+
+    If no document has a language label, nothing can be learned, and only those without a letter go.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     told = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return found.where(told).select("document.*")
 

@@ -10,6 +10,7 @@ import re
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickmart.llm import byte_bpe, language_id, language_model, line_dedup, mixing, near_dedup, personal_data
@@ -69,6 +70,12 @@ def test_mixing_meets_targets(docs):
     assert sorted(rows) == sorted(mixing.mix_sources(docs).collect())
 
 
+def test_documents_without_any_language_label_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()}
+    assert kept == {i for i, t in enumerate(TEXTS) if any(map(str.isalpha, t or ""))}
+
+
 def test_mix_keeps_documents_without_an_id(spark):
     rows = [(None if i % 2 else i, _prose(i, 50), "en", "a", None) for i in range(10)]  # one source: all are taken once
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "")
@@ -148,8 +155,6 @@ def test_personal_data_field_adds_spans(spark):
 
 
 def test_empty_tables(nothing):
-    from pyspark.sql import functions as F
-
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
     assert mixing.mix_sources(nothing).count() == 0
     assert byte_bpe.decode(byte_bpe.encode(nothing)).count() == 0

@@ -39,9 +39,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of every group of near-duplicates."""
-    dropped = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of near-duplicates, that with the smallest ``doc_id``.
+
+    Rows that share a ``doc_id``, or have none, are compared as documents of their own.
+    They need new numbers in the order of ``doc_id``, which takes a sort of the corpus,
+    so unique ids are used as they are.
+    """
+    if docs.groupBy("doc_id").count().where((F.col("count") > 1) | F.col("doc_id").isNull()).isEmpty():
+        dropped = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    numbered = stored(
+        in_order.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "numbered-documents"
+    )
+    found = near_dedup.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "document.text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("number"))
+    return numbered.join(kept, "number", "left_semi").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

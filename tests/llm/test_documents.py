@@ -76,6 +76,14 @@ def test_documents_without_any_language_label_stay(spark, docs):
     assert kept == {i for i, t in enumerate(TEXTS) if any(map(str.isalpha, t or ""))}
 
 
+def test_rows_that_share_an_id_are_compared_one_by_one(spark):
+    other = _prose(2, 80)
+    rows = [(2, other), (1, LONG), (1, LONG), (1, other), (None, LONG), (3, _prose(5, 70))]
+    docs = spark.createDataFrame([(i, t, "en", "a", None) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, LONG), (1, other), (3, _prose(5, 70))])
+
+
 def test_mix_keeps_documents_without_an_id(spark):
     rows = [(None if i % 2 else i, _prose(i, 50), "en", "a", None) for i in range(10)]  # one source: all are taken once
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm import byte_bpe, language_id, language_model, line_dedup, mixing, near_dedup, personal_data, token_files, vector_dedup, vector_search
+from clickmart.llm import byte_bpe, language_id, language_model, line_dedup, mixing, near_dedup, personal_data, substring_dedup, token_files, vector_dedup, vector_search
 from clickmart.sources.tables import stored
 from clickmart.session import scratch_path
 
@@ -58,6 +58,12 @@ def drop_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def drop_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words removed from each document because an earlier one has 50 in a row, and a digest of what stays."""
+    kept = substring_dedup.drop_repeated_passages(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of each document, learned from three quarters of the labelled documents."""
     documents = _table(spark, source_dir, "documents")

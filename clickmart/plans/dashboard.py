@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import analytics
+from clickmart.operators.requests import answer_dashboard
+from clickmart.plans.ingest import build_warehouse
 from clickmart.plans.inputs import silver_events, silver_products, silver_users
+from clickmart.plans.recommendations import recommend_to_sample
+from clickmart.plans.segments import predict_clusters
+from clickmart.sources.tables import read_segment_names
+from clickmart.sources.warehouse import Warehouse
 
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,3 +72,26 @@ def category_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def find_abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.abandoned_carts(silver_events(spark, source_dir))
+
+
+def publish_dashboard(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Build the warehouse in ``root`` and publish trained segments and recommendations with it."""
+    names = read_segment_names(spark, source_dir)
+    return build_warehouse(
+        spark,
+        source_dir,
+        root,
+        {
+            "cluster_predictions": lambda tables: predict_clusters(tables["customer_features"], names),
+            "recommendations": lambda tables: recommend_to_sample(tables["silver_events"]),
+        },
+    )
+
+
+def answer_requests(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
+    """Answer requests on all pages from the tables published in ``root``; no raw event is read."""
+    tables = Warehouse(spark, root).tables()
+    return answer_dashboard(
+        requests,
+        *(tables[name] for name in ("silver_events", "cluster_predictions", "customer_features", "recommendations", "dim_product")),
+    )

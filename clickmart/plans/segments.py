@@ -75,6 +75,15 @@ def choose_k(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.choose_k(scaled_buyers(spark, source_dir), range(2, 9), SEED, STARTS)
 
 
+def predict_clusters(features: DataFrame, names: DataFrame) -> DataFrame:
+    """The cluster prediction table of a model trained on all buyers in ``features``."""
+    table = stored(scoring.buyer_features(features), "buyers")
+    scaled = stored(clustering.standardize_features(table), "scaled-buyers")
+    fit = clustering.fit_clusters(scaled, K, SEED, STARTS)
+    assigned = clustering.assign_clusters(scaled, fit.centroids)
+    return clustering.label_clusters(assigned, fit.centroids, scoring.rfm_scores(table), names)
+
+
 def segment_customers(
     spark: SparkSession, source_dir: str, root: str | None = None, names_dir: str | None = None
 ) -> DataFrame:
@@ -82,10 +91,5 @@ def segment_customers(
 
     ``names_dir`` holds the cluster names, if ``source_dir`` does not.
     """
-    table = buyers(spark, source_dir)
-    scaled = scaled_buyers(spark, source_dir, table)
-    fit = clustering.fit_clusters(scaled, K, SEED, STARTS)
-    assigned = clustering.assign_clusters(scaled, fit.centroids)
-    rfm = scoring.rfm_scores(table)
-    labelled = clustering.label_clusters(assigned, fit.centroids, rfm, read_segment_names(spark, names_dir or source_dir))
+    labelled = predict_clusters(customer_features(spark, source_dir), read_segment_names(spark, names_dir or source_dir))
     return Warehouse(spark, root or scratch_path(spark, "warehouse")).replace("cluster_predictions", labelled)

@@ -6,6 +6,8 @@ Reads select columns by name so Parquet scans prune everything else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,16 +51,14 @@ EVENT_LINES_SCHEMA = T.StructType(
     ]
 )
 
-REQUEST_COLUMNS = [
-    "request_id",
-    "requested_at",
-    "page",
-    "brand",
-    "category",
-    "cluster_label",
-    "rfm_segment",
-    "user_id",
-]
+REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        *[T.StructField(c, T.StringType()) for c in ("page", "brand", "category", "cluster_label", "rfm_segment")],
+        T.StructField("user_id", T.LongType()),
+    ]
+)
 
 SEGMENT_NAME_COLUMNS = ["cluster_no", "cluster_label", "label_note"]
 
@@ -85,17 +85,17 @@ def read_event_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_dashboard_requests(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "dashboard_requests", REQUEST_COLUMNS)
+    return read_table(spark, root, "dashboard_requests", REQUESTS_SCHEMA.names)
 
 
 def read_segment_names(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "segment_names", SEGMENT_NAME_COLUMNS)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if there is none yet; any other error is raised."""
+def read_if_present(spark: SparkSession, path: str, read: Callable[[str], DataFrame] | None = None) -> DataFrame | None:
+    """What ``read`` (default: as Parquet) finds at ``path``, or None if there is nothing yet; any other error is raised."""
     try:
-        return spark.read.parquet(path)
+        return (read or spark.read.parquet)(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None

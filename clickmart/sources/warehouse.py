@@ -71,6 +71,10 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current()[name])
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every published table, all as they stand at this moment."""
+        return {name: self.spark.read.parquet(path) for name, path in self.current().items()}
+
     def register_views(self) -> None:
         for name, path in self.current().items():
             self.spark.read.parquet(path).createOrReplaceTempView(name)

@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from clickmart.operators import clustering
+from clickmart.operators import clustering, requests
 from clickmart.plans import dashboard, ingest, segments, warehouse
+from clickmart.plans.inputs import silver_events
 from clickmart.sources import event_files
-from clickmart.sources.tables import BRONZE_COLUMNS, read_shop_events
+from clickmart.sources.tables import BRONZE_COLUMNS, read_dashboard_requests, read_shop_events
 from clickmart.sources.warehouse import Warehouse
-from clickmart.streaming import daily_revenue
+from clickmart.streaming import daily_revenue, overview_answers
 
 from tests.conftest import data_root
 
@@ -99,3 +100,30 @@ def test_segment_migration_adds_up_to_the_segments(spark, sf0001):
     assert moved.groupby("to_segment").customers.sum().to_dict() == sizes
     assert abs(moved.monetary.sum() - features.monetary.sum()) < 1e-6
     assert "Not yet a buyer" in set(moved.from_segment) and len(set(moved.from_segment)) > 1
+
+
+def _by_purchases(events):
+    """A stand-in for the trained segments, made up for the test: new events move users between them."""
+    bought = events.groupBy("user_id").agg(F.sum("is_purchase").alias("n")).where("n > 0")
+    return bought.select("user_id", F.when(F.col("n") % 2 == 0, "even").otherwise("odd").alias("cluster_label"), F.lit("all").alias("rfm_segment"))
+
+
+def test_streamed_answers_equal_the_batch_for_any_lead(spark, tmp_path, sf0001):
+    raw, asked = read_shop_events(spark, sf0001), read_dashboard_requests(spark, sf0001)
+    made_up = asked.where("page = 'overview'").limit(2).withColumns({"request_id": -F.col("request_id"), "cluster_label": F.lit("odd"), "brand": F.lit("All")})
+    asked = asked.union(made_up)
+    events = silver_events(spark, sf0001)
+    expected = sorted(map(tuple, requests.answer_overview_requests(asked, events, _by_purchases(events)).collect()))
+    late = F.coalesce(F.dayofmonth("event_time"), F.lit(31)) < 15
+    nothing, batches = raw.limit(0), [raw.where(~late), raw.where(late)]
+    for name, waves in (("requests-first", [(asked, nothing), *[(asked.limit(0), b) for b in batches]]), ("events-first", [(asked.limit(0), raw), (asked, nothing)])):
+        root = str(tmp_path / name)
+        for new_requests, new_events in waves:
+            new_requests.write.mode("append").parquet(f"{root}/new-requests")
+            new_events.write.mode("append").parquet(f"{root}/new-events")
+            overview_answers.start_overview_answers(
+                overview_answers.request_stream(spark, f"{root}/new-requests", 100),
+                daily_revenue.raw_event_stream(spark, f"{root}/new-events", 100),
+                _by_purchases, f"{root}/answers", f"{root}/checkpoint",
+            ).awaitTermination()
+        assert sorted(map(tuple, overview_answers.read_answers(spark, f"{root}/answers").collect())) == expected

@@ -22,12 +22,26 @@ SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 MAX_EPOCHS = 3
 BUCKET_ROWS = 1000
 SEED = 20_19
+# Weight of a document that is not running text; running text weighs 1.
+LOW_QUALITY = 0.25
 
 
-def quality_weight(words: Column, characters: Column) -> Column:
-    """1 for running text, a quarter where the mean word length is outside 3 to 10 characters."""
+def is_running_text(text: Column, words: Column) -> Column:
+    """Whether the mean word has 3 to 10 characters.
+
+    Text whose characters mostly take three bytes is not judged: many such scripts write no spaces.
+    """
+    characters = F.char_length(text)
     mean_length = (characters - words + 1) / F.greatest(words, F.lit(1))
-    return F.when(mean_length.between(3, 10), 1.0).otherwise(0.25)
+    return mean_length.between(3, 10) | (F.octet_length(text) > 2.5 * characters)
+
+
+def share_below(key: Column, good_share: Column) -> Column:
+    """The share of a source's keys that are expected to be smaller than ``key``.
+
+    Buckets cut by it are equally full, whatever share of the source is running text.
+    """
+    return 1 - good_share * F.exp(-key) - (1 - good_share) * F.exp(-LOW_QUALITY * key)
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
@@ -43,7 +57,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float], max_epochs: int)
     cycle = F.array(*[F.lit(float(w)) for w in weights])
     return (
         sized.groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_rows"))
+        .agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_rows"), F.avg(F.col("running_text").cast("int")).alias("good_share"))
         .withColumn("source_no", F.row_number().over(by_name))
         .withColumn("weight", F.get(cycle, (F.col("source_no") - 1) % len(weights)))
         .withColumn("cap", F.col("source_size") * float(max_epochs))
@@ -51,7 +65,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float], max_epochs: int)
         .withColumn("left_over", F.col("total") - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
         .withColumn("unit", F.max(F.col("left_over") / F.sum("weight").over(after)).over(Window.partitionBy()))
         .select(
-            "source", "source_no", "source_size", "source_rows",
+            "source", "source_no", "source_size", "source_rows", "good_share",
             F.least("cap", F.col("unit") * F.col("weight")).alias("target"),
         )
     )
@@ -82,7 +96,7 @@ def mix_sources(
     passed = ["document"] if with_document else []
     sized = stored(
         documents.select(
-            "doc_id", "source", words.alias("size"), F.char_length(text).alias("characters"),
+            "doc_id", "source", words.alias("size"), is_running_text(text, words).alias("running_text"),
             F.xxhash64(text).alias("version"), *document,
         ),
         "mixing-sizes",
@@ -93,9 +107,9 @@ def mix_sources(
     drawn = (
         sized.alias("d")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .withColumn("key", -F.log(uniform) / quality_weight(F.col("size"), F.col("characters")))
+        .withColumn("key", -F.log(uniform) / F.when(F.col("running_text"), 1.0).otherwise(LOW_QUALITY))
         .withColumn("buckets", F.ceil(F.col("source_rows") / BUCKET_ROWS))
-        .withColumn("bucket", F.least(F.floor((1 - F.exp(-F.col("key"))) * F.col("buckets")), F.col("buckets") - 1))
+        .withColumn("bucket", F.greatest(F.least(F.floor(share_below(F.col("key"), F.col("good_share")) * F.col("buckets")), F.col("buckets") - 1), F.lit(0)))
         .select("doc_id", "size", "source_no", "source_size", "target", "key", "bucket", "version", *passed)
     )
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -170,3 +170,24 @@ def test_empty_tables(nothing):
     assert language_model.score(nothing, F.lit(False)).count() == 0
     assert language_id.identify(nothing, language_id.train(nothing)).count() == 0
     assert personal_data.find(nothing, personal_data.train(nothing)).count() == 0
+
+
+def test_mixing_fills_buckets_evenly_whatever_the_weights(spark):
+    for good in (0.0, 0.5, 1.0):
+        weight = F.when(F.col("id") % 100 < 100 * good, 1.0).otherwise(mixing.LOW_QUALITY)
+        keys = spark.range(20_000).select((-F.log(1 - F.rand(1)) / weight).alias("key"))
+        held = keys.groupBy(F.floor(10 * mixing.share_below(F.col("key"), F.lit(good))).alias("bucket")).count().collect()
+        assert sorted(r.bucket for r in held) == list(range(10)) and all(1800 < r["count"] < 2200 for r in held)
+
+
+def test_scripts_without_spaces_are_running_text(spark):
+    texts = spark.createDataFrame([("春眠不觉晓处处闻啼鸟夜来风雨声",), ("some running text",), ("1 2 3 4",), ("x" * 50,)], "text string")
+    judged = texts.select(mixing.is_running_text(F.col("text"), F.regexp_count("text", F.lit(mixing.WORD)))).collect()
+    assert [r[0] for r in judged] == [True, True, False, False]
+
+
+def test_copies_of_a_text_are_sampled_once(spark):
+    # One invented text that makes up most of the table.
+    rows = [(i, "kalo mira tevu", "a") for i in range(6000)] + [(i, f"sprock drung {i}", "b") for i in range(50)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=20000)
+    assert model.predict("kalo mira")[0] == "a" and model.predict("drung sprock")[0] == "b"

@@ -141,6 +141,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     share = F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(sample_rows / len(sizes) / n))])
     sample = (
         rows.where(draw < share[F.col("lang")])
+        .dropDuplicates()  # copies of a text are drawn together
         .mapInPandas(features, "lang string, found array<int>, counts array<float>")
         .collect()
     )
@@ -149,8 +150,8 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     for r in sorted(sample, key=lambda r: (r["lang"], r["found"])):
         found, counts = np.array(r["found"], dtype=np.int32), np.array(r["counts"])
         examples.append((found, model.vector(found, counts), languages.index(r["lang"])))
-    model.weights = fit_ftrl([e for i, e in enumerate(examples) if i % 5], len(languages))
-    unseen = examples[::5]
+    model.weights = fit_ftrl([e for i, e in enumerate(examples) if i % 5 != 4], len(languages))
+    unseen = examples[4::5]
     if unseen:
         scores = np.array([x @ model.weights[found] for found, x, _ in unseen])
         model.temperature = fit_temperature(scores, np.array([label for _, _, label in unseen]))

@@ -138,18 +138,14 @@ def _units(texts: pa.Array) -> pa.Array:
 
 
 def _linked(pairs: DataFrame, shingled: DataFrame, min_similarity: float) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) that are similar enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(batch.column("units_a"), batch.column("units_b"))
-            near = [similarity(a.values.to_numpy(), b.values.to_numpy()) >= min_similarity for a, b in both]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
+    """Those of ``pairs`` (``a``, ``b``) that are similar enough, compared where they were joined."""
+    common = F.size(F.array_intersect("units_a", "units_b"))
     return (
         pairs.join(shingled.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")
         .join(shingled.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
-        .mapInArrow(compare, "a long, b long")
+        .select("a", "b", common.alias("common"), (F.size("units_a") + F.size("units_b")).alias("both"))
+        .where((F.col("common") >= min_similarity * (F.col("both") - F.col("common"))))
+        .select("a", "b")
     )
 
 

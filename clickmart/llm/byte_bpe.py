@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 
 from clickmart.llm.word_cache import ChunkCache
 
+# About 160 bytes each, in every Python worker.
+CACHED_CHUNKS = 150_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,7 +78,7 @@ class ByteBpe:
         # Rank vocabularies and sentencepiece agree on what white space is only by this property.
         self._split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
         self._uneven = regex.compile(r"\p{White_Space} |\ \p{White_Space}|^\ |\ $")
-        self._cache = ChunkCache(self._encode_chunks)
+        self._cache = ChunkCache(self._encode_chunks, CACHED_CHUNKS)
         # A pre-token that is itself in the vocabulary is that token, even where no merges lead to it.
         size = self._pieces.get_piece_size() - 1
         whole = [self._pieces.id_to_piece(i) for i in range(size)]

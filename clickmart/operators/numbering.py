@@ -1,25 +1,25 @@
 """Gap-free global row numbers without a single-partition window.
 
-``row_number().over(Window.orderBy(...))`` moves every row into one task.  Here
-rows are range-partitioned on the full sort key and sorted within partitions;
-the result is checkpointed (reliably, to the shared checkpoint folder) so that
-partition boundaries are fixed.  Each partition's row count is then gathered
-(one number per partition) and turned into offsets, and a row's number is its
-partition offset plus its position inside the partition.  The position is
-the low 33 bits of ``monotonically_increasing_id`` read straight off the
-checkpointed partition, which preserves the sorted order.
+``row_number().over(Window.orderBy(...))`` moves every row into one task.  Here rows are
+range-partitioned on the full sort key, sorted within partitions, and written, one file
+for each partition.  A row's number is its place in its file plus the rows of all files
+before it.  Files keep that place, so nothing is sorted or counted again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.session import checkpoint_root
+from clickmart.session import scratch_path
 
-_POSITION_BITS = 33
+# A partition of the widest table then takes a few hundred MB to sort.
+ROWS_PER_PARTITION = 2_000_000
+# Below this, a further task costs more than it saves.
+FEWEST_ROWS = 10_000
 
 
 def number_rows(
@@ -32,28 +32,20 @@ def number_rows(
     """Add ``name``: start, start+1, ... in ``order`` with no gaps.
 
     ``order`` should be a total order (break ties explicitly), otherwise equal
-    keys are numbered in an arbitrary but consistent way.
+    keys are numbered in an arbitrary but consistent way.  Rows are counted, sampled
+    and sorted, so ``df`` should be a written table or cheap to compute.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
+    if not num_partitions:
+        rows = df.count()
+        spread = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_ROWS))
+        num_partitions = max(math.ceil(rows / ROWS_PER_PARTITION), spread, 1)
     sort_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
-    )
-    located = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    # One row per non-empty partition: bounded by the partition count, not the data.
-    sizes = {r["_part"]: r["n"] for r in located.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], start
-    for part in range(max(sizes, default=-1) + 1):
-        offsets.append(running)
-        running += sizes.get(part, 0)
-    if not offsets:
-        return ordered.withColumn(name, F.lit(None).cast("long"))
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
-    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
-    return located.withColumn(name, (offset + position).cast("long")).drop("_part", "_mono")
+    path = scratch_path(spark, "numbered-rows")
+    df.repartitionByRange(num_partitions, *sort_cols).sortWithinPartitions(*sort_cols).write.parquet(path)
+    partition = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("_part")
+    located = spark.read.schema(df.schema).parquet(path).select("*", partition, F.col("_metadata.row_index").alias("_place"))
+    # The window runs over one row for each file.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = located.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).select("_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    return located.join(before, "_part").select(*df.columns, (F.col("_before") + F.col("_place") + start).alias(name))

@@ -15,7 +15,8 @@ from clickmart.sources.warehouse import Warehouse
 AS_OF = "2019-11-30"
 
 
-def _published(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+def published(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """The table ``name``, if ``source_dir`` is a warehouse that has published it."""
     path = Warehouse(spark, source_dir).current().get(name)
     return None if path is None else spark.read.parquet(path)
 
@@ -26,18 +27,18 @@ def cleaned_events(spark: SparkSession, source_dir: str, max_events: int = clean
 
 
 def silver_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _published(spark, source_dir, "silver_events") or cleaned_events(spark, source_dir)
+    return published(spark, source_dir, "silver_events") or cleaned_events(spark, source_dir)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = _published(spark, source_dir, "silver_products")
+    table = published(spark, source_dir, "silver_products")
     return table or rollups.product_summary(silver_events(spark, source_dir))
 
 
 def silver_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _published(spark, source_dir, "silver_users") or rollups.user_summary(silver_events(spark, source_dir))
+    return published(spark, source_dir, "silver_users") or rollups.user_summary(silver_events(spark, source_dir))
 
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = _published(spark, source_dir, "customer_features")
+    table = published(spark, source_dir, "customer_features")
     return table or rollups.customer_features(silver_events(spark, source_dir), AS_OF)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import cleaning, quality, rollups
-from clickmart.plans.inputs import AS_OF, cleaned_events, silver_events, silver_products, silver_users
+from clickmart.plans.inputs import AS_OF, cleaned_events, published, silver_events, silver_products, silver_users
 from clickmart.session import scratch_path
 from clickmart.sources.tables import read_shop_events, stored
 from clickmart.sources.warehouse import Warehouse
@@ -90,11 +90,12 @@ def build_dim_date(spark: SparkSession, source_dir: str, root: str | None = None
 
 
 def build_fact_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, root, "fact_events", rollups.fact_events(silver_events(spark, source_dir)))
+    return _replaced(spark, root, "fact_events", rollups.fact_events(_events_once(spark, source_dir)))
 
 
 def build_fact_purchases(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, root, "fact_purchases", rollups.fact_purchases(build_fact_events(spark, source_dir)))
+    facts = published(spark, source_dir, "fact_events") or rollups.fact_events(_events_once(spark, source_dir))
+    return _replaced(spark, root, "fact_purchases", rollups.fact_purchases(facts))
 
 
 def build_customer_features(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -129,8 +130,8 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _events_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned events as a written table: each data test reads them, none repeats the cleaning."""
-    return stored(silver_events(spark, source_dir), "silver-events")
+    """The cleaned events as a written table, for jobs that read them several times."""
+    return published(spark, source_dir, "silver_events") or stored(silver_events(spark, source_dir), "silver-events")
 
 
 def _keyed_tables(events: DataFrame) -> dict[str, DataFrame]:

@@ -18,12 +18,12 @@ from tests.conftest import data_root
 
 
 def test_stream_counts_late_rows_over_restarts(spark, tmp_path, sf0001):
-    landing, log, totals, state = (str(tmp_path / p) for p in ("landing", "log", "totals", "state"))
+    landing, totals, state = (str(tmp_path / p) for p in ("landing", "totals", "state"))
     raw = read_shop_events(spark, sf0001).select(*BRONZE_COLUMNS)
     late = F.coalesce(F.dayofmonth("event_time"), F.lit(31)) < 15  # the month's first half comes last
     for part in (raw.where(~late), raw.where(late)):
         part.repartition(2).write.mode("append").parquet(landing)
-        daily_revenue.start_daily_revenue(daily_revenue.raw_event_stream(spark, landing), log, totals, state).awaitTermination()
+        daily_revenue.start_daily_revenue(daily_revenue.raw_event_stream(spark, landing), totals, state).awaitTermination()
     expected = sorted(map(tuple, dashboard.daily_revenue(spark, sf0001).collect()))
     assert sorted(map(tuple, daily_revenue.read_totals(spark, totals).collect())) == expected
 

@@ -294,8 +294,7 @@ def label_clusters(
     mapping = renumbering(centroids, cols)
     lookup = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
     renumbered = assigned.select("user_id", lookup[F.col("cluster")].cast("int").alias("cluster"))
-    # segment_names holds one row per cluster, so it is broadcast.
-    labels = F.broadcast(names.select(F.col("cluster_no").cast("int").alias("cluster"), "cluster_label"))
+    labels = names.select(F.col("cluster_no").cast("int").alias("cluster"), "cluster_label")
     return (
         renumbered.join(labels, "cluster", "left")
         .join(rfm, "user_id")

@@ -3,8 +3,8 @@
 Each build writes its tables under ``<root>/<table>/run=<run_id>`` and, only
 after every table is written, a small pointer dataset
 ``<root>/_published/run_id=<run_id>`` listing them.  Readers take the newest
-pointer, so a failed build leaves the previous tables readable.  Published
-tables are also registered as temporary views for ad hoc SQL.
+pointer, so a failed build leaves the previous tables readable.  For ad hoc SQL,
+``register_views`` names them in the session.
 """
 
 from __future__ import annotations
@@ -49,7 +49,6 @@ class Warehouse:
         rows = [(name, paths.get(name, self.path(name, run_id)), int(n)) for name, n in counts.items()]
         pointer = self.spark.createDataFrame(rows, "table_name string, path string, row_count bigint")
         pointer.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_published/run_id={run_id}")
-        self.register_views()
         return self.spark.read.parquet(f"{self.root}/_published/run_id={run_id}").select("table_name", "row_count")
 
     def current(self) -> dict[str, str]:
@@ -76,5 +75,6 @@ class Warehouse:
         return {name: self.spark.read.parquet(path) for name, path in self.current().items()}
 
     def register_views(self) -> None:
+        """Make every published table a temporary view of its name, in place of other warehouses' views."""
         for name, path in self.current().items():
             self.spark.read.parquet(path).createOrReplaceTempView(name)

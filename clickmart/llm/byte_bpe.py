@@ -111,28 +111,49 @@ def _offsets(lengths: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
 
 
-def encode(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` of batches with ``doc_id`` and ``text``."""
+    coder = _coder(model)
+    for batch in batches:
+        for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            coded = coder.encode([t or "" for t in part.column("text").to_pylist()])
+            lengths = np.array([len(c) // 4 for c in coded], dtype=np.int64)
+            ids = pa.ListArray.from_arrays(_offsets(lengths), pa.array(np.frombuffer(b"".join(coded), dtype="<i4")))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], table: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Batches with ``doc_id`` and ``ids``, and the bytes ``decoded`` from these."""
+    tokens = pa.array(table, type=pa.binary())
+    for batch in batches:
+        for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            ids = part.column("ids")
+            lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+            spelled = pa.ListArray.from_arrays(_offsets(lengths), tokens.take(ids.flatten()))
+            joined = pc.if_else(ids.is_valid(), pc.binary_join(spelled, b""), None)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, joined], ["doc_id", "ids", "decoded"])
+
+
+def encode(documents: DataFrame, ranks_path: str | None = None, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every whole text, without special tokens.
 
-    ``ranks_path`` defaults to the 50k vocabulary in the folder TOKENIZER_DIR.  The model
-    is built once on the driver and sent to the executors; its size is the vocabulary's.
-    A null or empty text has no ids; repeated rows are encoded one by one; an empty table
-    gives an empty table.
+    ``with_decoded`` adds what ``decode`` returns, from the same Python workers: a plan
+    with both functions keeps twice as many of them.  ``ranks_path`` defaults to the 50k
+    vocabulary in the folder TOKENIZER_DIR.  The model is built once on the driver and
+    sent to the executors; its size is the vocabulary's.  A null or empty text has no ids;
+    repeated rows are encoded one by one; an empty table gives an empty table.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    model = documents.sparkSession.sparkContext.broadcast(serialise_model(read_ranks(path)))
+    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    shared = documents.sparkSession.sparkContext.broadcast((serialise_model(ranks), ranks if with_decoded else None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(model.value)
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                coded = coder.encode([t or "" for t in part.column("text").to_pylist()])
-                lengths = np.array([len(c) // 4 for c in coded], dtype=np.int64)
-                ids = pa.ListArray.from_arrays(_offsets(lengths), pa.array(np.frombuffer(b"".join(coded), dtype="<i4")))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+        model, table = shared.value
+        coded = _encoded(batches, model)
+        return _decoded(coded, table) if with_decoded else coded
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    decoded = ", decoded binary" if with_decoded else ""
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>{decoded}")
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -140,18 +161,8 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     Null ``ids`` decode to null.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    table = encoded.sparkSession.sparkContext.broadcast(read_ranks(path))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(table.value, type=pa.binary())
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = part.column("ids")
-                lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-                spelled = pa.ListArray.from_arrays(_offsets(lengths), tokens.take(ids.flatten()))
-                joined = pc.if_else(ids.is_valid(), pc.binary_join(spelled, b""), None)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, joined], ["doc_id", "ids", "decoded"])
-
+    table = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, table.value), f"doc_id {kind}, ids array<int>, decoded binary"
+    )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS, SAMPLE_ISLANDS = 5000, 1500
 MAX_TOKENS = 16
+CACHED_LENGTH, BLOCK_TOKENS = 200, 500
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # A match cannot begin inside a run of digits: one from the start of the run is further left.
@@ -104,18 +105,28 @@ def _features(text: str, start: int, end: int) -> list[float]:
 N_FEATURES = len(_features("0", 0, 1))
 
 
-@functools.lru_cache(maxsize=20_000)
-def _segments(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Token boundaries of an island, its candidate segments (first and last boundary) and their features."""
-    edges = [m.start() for m in _TOKEN.finditer(text)] + [len(text)]
+def _edges(text: str) -> list[int]:
+    """Token boundaries of an island."""
+    return [m.start() for m in _TOKEN.finditer(text)] + [len(text)]
+
+
+def _candidates(text: str, edges: list[int], first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Segments that end at the boundaries from ``first`` to before ``last``, in this order, and their features."""
     spans = [
         (a, b)
-        for b in range(1, len(edges))
+        for b in range(first, last)
         for a in range(max(0, b - MAX_TOKENS), b)
         if not text[edges[a]].isspace() and not text[edges[b] - 1].isspace() and _MARK.search(text, edges[a], edges[b])
     ]
     features = np.array([_features(text, edges[a], edges[b]) for a, b in spans], dtype=np.float64).reshape(-1, N_FEATURES)
-    return edges, np.array(spans, dtype=np.int64).reshape(-1, 2), features
+    return np.array(spans, dtype=np.int64).reshape(-1, 2), features
+
+
+@functools.lru_cache(maxsize=20_000)
+def _segments(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Token boundaries of a short island, all its candidate segments and their features."""
+    edges = _edges(text)
+    return edges, *_candidates(text, edges, 1, len(edges))
 
 
 @dataclass
@@ -125,18 +136,24 @@ class SpanField:
     weights: np.ndarray
 
     def decode(self, text: str) -> list[Span]:
-        """The best choice of segments and kinds in an island."""
-        edges, spans, features = _segments(text)
-        scores = features @ self.weights.T
-        best, back = [0.0] * len(edges), [None] * len(edges)
-        at = 0
-        for b in range(1, len(edges)):
-            best[b] = best[b - 1]
-            while at < len(spans) and spans[at, 1] == b:
-                a, kind = int(spans[at, 0]), int(scores[at].argmax())
-                if best[a] + scores[at, kind] > best[b]:
-                    best[b], back[b] = best[a] + float(scores[at, kind]), (a, kind)
-                at += 1
+        """The best choice of segments and kinds in an island.
+
+        A long island, such as a table of numbers, has its segments scored in blocks, so
+        that only the best choice up to each boundary is held for the whole of it.
+        """
+        if len(text) <= CACHED_LENGTH:
+            edges, *whole = _segments(text)
+            blocks = [whole]
+        else:
+            edges = _edges(text)
+            blocks = (_candidates(text, edges, b, min(b + BLOCK_TOKENS, len(edges))) for b in range(1, len(edges), BLOCK_TOKENS))
+        best, back = [0.0], [None] * len(edges)
+        for spans, features in blocks:
+            scores = features @ self.weights.T
+            for (a, b), kind, score in zip(spans.tolist(), scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
+                best += [best[-1]] * (b + 1 - len(best))
+                if best[a] + score > best[b]:
+                    best[b], back[b] = best[a] + score, (a, kind)
         found, b = [], len(edges) - 1
         while b > 0:
             if back[b] is None:
@@ -189,7 +206,7 @@ def train(documents: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_islands:
 
     def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"island": [t[a:b] for t in batch["text"] for a, b in islands(t) if b - a <= 200]}, dtype=object)
+            yield pd.DataFrame({"island": [t[a:b] for t in batch["text"] for a, b in islands(t) if b - a <= CACHED_LENGTH]}, dtype=object)
 
     texts = documents.select("text").where(F.col("text").isNotNull())
     share = sample_rows / max(texts.count(), 1)
@@ -215,12 +232,9 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     added, at = [], 0
     for offset, stop in islands(text):
         for kind, start, end in field.decode(text[offset:stop]):
-            while at < len(taken) and taken[at][1] <= offset:
+            while at < len(taken) and taken[at][1] <= offset + start:
                 at += 1
-            near = at
-            while near < len(taken) and taken[near][0] < offset + end and taken[near][1] <= offset + start:
-                near += 1
-            if near == len(taken) or taken[near][0] >= offset + end:
+            if at == len(taken) or taken[at][0] >= offset + end:
                 added.append((kind, offset + start, offset + end))
     return base, sorted(base + added)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,14 @@ def store_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def count_corpus_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Byte-level BPE tokens of each source and language, counted from the seek tables of the stored files."""
+    documents, folder = _table(spark, source_dir, "documents"), scratch_path(spark, "token-files")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(documents, folder, vocabulary, end_id=None, special_as_text=True)
+    return token_files.count_tokens(documents, folder, ["source", "lang"])
+
+
 def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted in turn, takes from each document."""
     return mixing.mix_sources(_table(spark, source_dir, "documents"))

@@ -8,6 +8,7 @@ import math
 import os
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -98,6 +99,7 @@ def test_byte_bpe_equals_the_rank_encoder_and_decodes(docs):
     for r in byte_bpe.decode(byte_bpe.encode(docs)).collect():
         assert list(r.ids) == own.encode_ordinary(TEXTS[r.doc_id] or "")
         assert bytes(r.decoded).decode() == (TEXTS[r.doc_id] or "")
+    assert sorted(byte_bpe.encode(docs, with_decoded=True).collect()) == sorted(byte_bpe.decode(byte_bpe.encode(docs)).collect())
 
 
 def test_near_duplicates_equal_brute_force(docs):
@@ -162,6 +164,51 @@ def test_personal_data_field_adds_spans(spark):
     assert found[301].spans == [] and found[7].base == found[7].spans
 
 
+def _all_choices(n: int):
+    """Every way to place segments with kinds over the boundaries from 0 to n."""
+    if n == 0:
+        yield []
+        return
+    for choice in _all_choices(n - 1):
+        yield choice
+    for a in range(n):
+        for choice in _all_choices(a):
+            yield from ([*choice, (kind, a, n)] for kind in range(len(personal_data.KINDS)))
+
+
+def test_span_field_equals_all_segmentations():
+    rng = np.random.default_rng(5)
+    for text in ("12-3 4", "a@b.c", "+1 (2)"):  # made up, with at most six tokens
+        field = personal_data.SpanField(rng.standard_normal((len(personal_data.KINDS), personal_data.N_FEATURES)))
+        edges, spans, features = personal_data._segments(text)
+        places = {tuple(s): f for s, f in zip(spans.tolist(), features)}
+        scored = [
+            (sum(float(field.weights[k] @ places[a, b]) for k, a, b in choice), choice)
+            for choice in _all_choices(len(edges) - 1) if all((a, b) in places for _, a, b in choice)
+        ]
+        best = max(scored)[1]
+        labels = [(k, edges[a], edges[b]) for k, a, b in best]
+        assert field.decode(text) == labels
+        # The gradient: features of the labels less those expected under all segmentations.
+        chances = np.exp(np.array([s for s, _ in scored]))
+        expected = np.zeros_like(field.weights)
+        for share, (_, choice) in zip(chances / chances.sum(), scored):
+            for k, a, b in choice:
+                expected[k] -= share * places[a, b]
+        for k, a, b in best:
+            expected[k] += places[a, b]
+        assert np.allclose(field.gradient(text, labels), expected)
+
+
+def test_long_tables_of_numbers_are_decoded_in_blocks(monkeypatch):
+    rng = np.random.default_rng(6)
+    text = " ".join(str(i * i * 7919) for i in range(3000))  # an invented table of numbers
+    field = personal_data.SpanField(rng.standard_normal((len(personal_data.KINDS), personal_data.N_FEATURES)))
+    in_blocks = field.decode(text)
+    monkeypatch.setattr(personal_data, "CACHED_LENGTH", len(text))
+    assert in_blocks == field.decode(text) and len(in_blocks) > 100
+
+
 def test_empty_tables(nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
     assert mixing.mix_sources(nothing).count() == 0

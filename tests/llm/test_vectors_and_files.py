@@ -97,6 +97,29 @@ def test_token_files_round_trip(spark, tmp_path):
     assert found == {10 * i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
 
 
+def test_tokens_are_counted_from_seek_tables(spark, tmp_path):
+    # Invented texts; one spells a special token.
+    texts = [None, "", "  Hello,  wörld's 42\n\n", "a <|endoftext|> b", "word " * 5000, "again", "and again"]
+    labels = [("a", None), ("b", "en"), ("a", None), ("a", "en"), (None, "en"), ("a", "en"), (None, None)]
+    docs = spark.createDataFrame([(i, t, *l, 5) for i, (t, l) in enumerate(zip(texts, labels))], "doc_id long, text string, source string, lang string, tokens int")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    expected = dict.fromkeys(labels, 0)
+    for t, label in zip(texts, labels):
+        expected[label] += len(tokenizer.encode(t or "", add_special_tokens=False).ids)
+    for file_bytes in (50, 1 << 20):
+        folder = str(tmp_path / f"files of {file_bytes}")
+        token_files.write_token_files(docs, folder, path, end_id=None, file_bytes=file_bytes, special_as_text=True)
+        counted = token_files.count_tokens(docs, folder, ["source", "lang"]).collect()
+        assert {(r.source, r.lang): r.tokens for r in counted} == expected and len(counted) == len(expected)
+        places = {r.doc_id: (r.offset, r.n_tokens) for r in token_files.read_seek_tables(spark, folder).collect()}
+        assert places == {r.doc_id: (r.offset, len(r.ids) // 4) for r in token_files.read_token_files(spark, folder).collect()}
+    nothing, folder = docs.limit(0), str(tmp_path / "nothing")
+    token_files.write_token_files(nothing, folder, path, end_id=None)
+    assert token_files.count_tokens(nothing, folder, ["source"]).count() == 0
+
+
 def test_token_file_reads_wanted_documents_and_finds_damage():
     import zstandard
 

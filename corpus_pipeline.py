@@ -65,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and a digest of the text decoded from them."""
-    return byte_bpe.decode(byte_bpe.encode(docs)).select(
+    return byte_bpe.encode(docs, with_decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

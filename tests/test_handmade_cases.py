@@ -90,6 +90,17 @@ def test_kpis_and_rankings(events):
     assert scores == [(1, 10, 9), (2, 20, 6), (3, 30, 1)]
 
 
+def test_briefing_lists_every_section_in_order(spark, events):
+    groups = spark.createDataFrame([(1, "loyal"), (2, "new"), (3, "loyal")], "user_id long, cluster_label string")
+    told = {(r.section, r.position): (r.label, r.value) for r in analytics.business_briefing(events, groups).collect()}
+    assert told == {
+        ("summary", 1): ("revenue", 100.0), ("summary", 2): ("users", 3.0), ("summary", 3): ("orders", 2.0), ("summary", 4): ("aov", 50.0),
+        ("top_brands", 1): ("acme", 0.0), ("top_brands", 2): ("zed", 0.0),
+        ("top_categories", 1): ("a", 1.0), ("top_categories", 2): ("kids", 0.0),
+        ("clusters", 1): ("loyal", 2.0), ("clusters", 2): ("new", 1.0),
+    }
+
+
 def test_kpis_without_sales(spark, events):
     none = events.where(F.col("is_purchase") == 0)
     k = analytics.headline_kpis(none).first()

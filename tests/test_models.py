@@ -87,6 +87,18 @@ def test_silhouette_matches_brute_force(spark):
     assert math.isclose(clustering.silhouette(assigned), float(np.mean(s)), rel_tol=1e-6)
 
 
+def test_chosen_k_is_the_number_of_planted_groups(spark):
+    df, rows = _planted(spark)
+    found = {r.k: r for r in clustering.choose_k(df, ks=(3, 4, 5), n_init=3).collect()}
+    assert [k for k, r in found.items() if r.is_best] == [4]
+    groups = np.array([r[1:] for r in rows]).reshape(4, 40, 6)
+    within = ((groups - groups.mean(axis=1, keepdims=True)) ** 2).sum()
+    assert math.isclose(found[4].inertia, within, rel_tol=1e-9)
+    # With one cluster fewer, the two groups that are cheapest to join share one.
+    joined = [20 * ((groups[i].mean(axis=0) - groups[j].mean(axis=0)) ** 2).sum() for i, j in itertools.combinations(range(4), 2)]
+    assert math.isclose(found[3].inertia, within + min(joined), rel_tol=0.05) and found[5].inertia < within
+
+
 def test_renumbering_of_fixed_centroids():
     cents = [[1.5, -0.3, -0.2, -0.3, 0, -0.2], [-0.5, 2, 2, 0.5, 0.5, 1], [0, -0.4, -0.3, -0.5, -0.5, -0.3],
              [-0.5, 0, -0.3, 1.5, 0, -0.3]]

@@ -36,7 +36,10 @@ SILVER_COLUMNS = BRONZE_COLUMNS + [
 
 
 def normalize_attributes(raw: DataFrame) -> DataFrame:
-    """Trim category code and brand (space and no-break space); blank or NULL becomes 'Unknown'."""
+    """Trim category code and brand (space and no-break space); blank or NULL becomes 'Unknown'.
+
+    Columns beyond the nine of an event are kept as they are.
+    """
     return raw.select(
         "event_time",
         "event_type",
@@ -47,6 +50,7 @@ def normalize_attributes(raw: DataFrame) -> DataFrame:
         F.col("price").cast("double").alias("price"),
         "user_id",
         "user_session",
+        *[c for c in raw.columns if c not in BRONZE_COLUMNS],
     )
 
 

@@ -237,6 +237,27 @@ def fact_purchases(facts: DataFrame, num_partitions: int | None = None) -> DataF
     )
 
 
+def fact_sessions(events: DataFrame) -> DataFrame:
+    """Session facts: one row per user and session id, with its span, distinct products, events by type and revenue.
+
+    Events without a session id are left out.  An id that two users share makes two sessions.
+    """
+    revenue = F.coalesce(money_sum("price", F.col("is_purchase") == 1), F.lit(0).cast("decimal(34,6)"))
+    return (
+        events.where(F.col("user_session").isNotNull())
+        .groupBy("user_id", "user_session")
+        .agg(
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.countDistinct("product_id").alias("products"),
+            F.sum("is_view").cast("long").alias("views"),
+            F.sum("is_cart").cast("long").alias("carts"),
+            F.sum("is_purchase").cast("long").alias("purchases"),
+            revenue.cast("double").alias("revenue"),
+        )
+    )
+
+
 def customer_features(events: DataFrame, as_of: str = "2019-11-30") -> DataFrame:
     """Per-user features: totals, rounded rates and order value, recency, frequency and monetary."""
     agg = events.groupBy("user_id").agg(*_user_aggregates())
@@ -346,6 +367,12 @@ DIM_USER_SQL = over_silver(
     USER_AGG_CTE, USERS_CTE,
 )
 FACT_EVENTS_SQL = over_silver("SELECT * FROM facts", FACTS_CTE)
+FACT_SESSIONS_SQL = over_silver(f"""
+SELECT user_id, user_session, min(event_time) AS started_at, max(event_time) AS ended_at,
+       count(DISTINCT product_id) AS products, CAST(sum(is_view) AS BIGINT) AS views,
+       CAST(sum(is_cart) AS BIGINT) AS carts, CAST(sum(is_purchase) AS BIGINT) AS purchases,
+       CAST({_SPENT} AS DOUBLE) AS revenue
+FROM silver WHERE user_session IS NOT NULL GROUP BY user_id, user_session""")
 FACT_PURCHASES_SQL = over_silver("SELECT * FROM purchases", FACTS_CTE, PURCHASES_CTE)
 DIM_DATE_SQL = over_silver("""
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year,

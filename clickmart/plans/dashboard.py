@@ -7,14 +7,17 @@ need one read it from the segmentation job (see ``clickmart.plans.segments``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickmart.operators import analytics
+from clickmart.functions import utc_date
+from clickmart.operators import analytics, restatement
 from clickmart.operators.requests import answer_dashboard
 from clickmart.plans.ingest import build_warehouse
 from clickmart.plans.inputs import silver_events, silver_products, silver_users
 from clickmart.plans.recommendations import recommend_to_sample
 from clickmart.plans.segments import predict_clusters
-from clickmart.sources.tables import read_segment_names
+from clickmart.sources.event_files import parse_event_lines
+from clickmart.sources.tables import read_event_lines, read_segment_names, read_shop_events
 from clickmart.sources.warehouse import Warehouse
 
 
@@ -34,6 +37,14 @@ def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.daily_revenue(silver_events(spark, source_dir))
 
 
+def track_restated_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each day's delivered files changed the daily revenue and orders reported before."""
+    lines = read_event_lines(spark, source_dir)
+    arrived = lines.groupBy(F.col("file_name").alias("source_file")).agg(utc_date(F.min("received_at")).alias("loaded_on"))
+    deliveries = parse_event_lines(lines).join(arrived, "source_file")
+    return restatement.restated_revenue(read_shop_events(spark, source_dir), deliveries)
+
+
 def event_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.event_funnel(silver_events(spark, source_dir))
 

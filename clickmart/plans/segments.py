@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators import analytics, clustering, rollups, scoring
+from clickmart.operators import analytics, clustering, next_buyers, rollups, scoring
 from clickmart.plans.inputs import AS_OF, customer_features, silver_events
 from clickmart.session import checkpoint_root, scratch_path
 from clickmart.sources.tables import read_segment_names, stored
@@ -15,6 +18,9 @@ K = 4
 SEED = 42
 STARTS = 10
 MID_MONTH = "2019-11-15"
+LAST_WEEK = dt.date(2019, 11, 24)
+
+log = logging.getLogger(__name__)
 
 
 def buyer_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,6 +61,14 @@ def track_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.segment_migration(scoring.rfm_scores(earlier), scoring.rfm_scores(later), later)
 
 
+def predict_next_buyers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish each known user's chance to buy in the month's last week, and log how well it ranks those who did."""
+    table = next_buyers.predict_buyers(silver_events(spark, source_dir), LAST_WEEK)
+    published = Warehouse(spark, root or scratch_path(spark, "warehouse")).replace("buyer_predictions", table)
+    log.info("area under the ROC curve: %s", next_buyers.ranking_quality(published))
+    return published
+
+
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.standardize_features(buyers(spark, source_dir))
 

@@ -98,6 +98,10 @@ def build_fact_purchases(spark: SparkSession, source_dir: str, root: str | None
     return _replaced(spark, root, "fact_purchases", rollups.fact_purchases(facts))
 
 
+def build_fact_sessions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, root, "fact_sessions", rollups.fact_sessions(silver_events(spark, source_dir)))
+
+
 def build_customer_features(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     features = rollups.customer_features(silver_events(spark, source_dir), AS_OF)
     return _replaced(spark, root, "customer_features", features)

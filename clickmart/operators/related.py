@@ -30,12 +30,14 @@ def related_products(events: DataFrame, k: int = 10) -> DataFrame:
     )
     held = sessions.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("sessions"))
     later = F.slice("products", F.col("place") + 2, F.size("products"))
-    together = (
+    # Written, because Spark cannot tell from the lists how many pairs they make and might broadcast them.
+    together = stored(
         sessions.where(F.size("products") > 1)
         .select("products", F.posexplode("products").alias("place", "a"))
         .select("a", F.explode(later).alias("b"))
         .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("both"))
+        .agg(F.count(F.lit(1)).alias("both")),
+        "product-pairs",
     )
     either = F.col("sessions_a") + F.col("sessions_b") - F.col("both")
     similar = (

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.operators import analytics, cleaning, recommend, rollups, scoring
-from clickmart.sources.tables import BRONZE_SCHEMA
+from clickmart.sources.tables import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 
 def _t(day: int, hh: int, mm: int = 0) -> dt.datetime:
@@ -139,3 +139,12 @@ def test_rfm_segment_counts(spark):
     df = spark.createDataFrame(triples, "user_id long, R_score int, F_score int, M_score int")
     counts = {r.rfm_segment: r["count"] for r in scoring.rfm_segments(df).groupBy("rfm_segment").count().collect()}
     assert counts == {"Champions": 8, "Loyal Customers": 37, "New Customers": 20, "At Risk": 18, "Lost": 20, "Potential": 22}
+
+
+def test_rows_are_dealt_by_user_before_repeats_are_looked_for(spark):
+    values = "timestamp'2019-11-02 10:00:00', 'view', 1L, 2L, 'a.b', 'x', 1.5D, 7L, 's'"
+    rows = spark.sql(f"select * from values ({values}), ({values})").toDF(*BRONZE_COLUMNS)
+    found = cleaning.dedupe_events(rows)
+    dealt, held = found._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "HashAggregate" in dealt and "HashAggregate" not in held
+    assert found.count() == 1

@@ -169,3 +169,14 @@ def _brute_shapley_full(x, tree):
         if ok:
             return tree.values[leaf]
     raise AssertionError("no leaf")
+
+
+def test_all_starts_take_their_steps_together(spark):
+    rows = [(i, *np.random.default_rng(i).random(6).tolist()) for i in range(300)]
+    df = spark.createDataFrame(rows, ["user_id", *clustering.MODEL_FEATURES]).coalesce(1).localCheckpoint()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(None))
+    fit = clustering.fit_clusters(df, k=5, n_init=10)
+    assert sum(fit.members) == 300 and min(fit.members) > 0
+    # Ten separate fits of some fifteen steps each take far more.
+    assert max(jobs(None)) - before < 200

@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from clickmart.operators import clustering, explain, recommend
@@ -180,3 +181,11 @@ def test_all_starts_take_their_steps_together(spark):
     assert sum(fit.members) == 300 and min(fit.members) > 0
     # Ten separate fits of some fifteen steps each take far more.
     assert max(jobs(None)) - before < 200
+
+
+def test_factor_model_lets_go_of_each_iterations_shuffle(spark, monkeypatch):
+    intervals, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda self, ratings: intervals.append(self.getCheckpointInterval()) or fit(self, ratings))
+    scores = spark.createDataFrame([(u, p, 1 + u * p % 4) for u in range(6) for p in range(5)], "user_id long, product_id long, interaction_score long")
+    users, products = recommend.fit_als(scores, factors=2, iterations=2)
+    assert intervals == [1] and (users.count(), products.count()) == (6, 5)

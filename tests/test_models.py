@@ -189,3 +189,19 @@ def test_factor_model_lets_go_of_each_iterations_shuffle(spark, monkeypatch):
     scores = spark.createDataFrame([(u, p, 1 + u * p % 4) for u in range(6) for p in range(5)], "user_id long, product_id long, interaction_score long")
     users, products = recommend.fit_als(scores, factors=2, iterations=2)
     assert intervals == [1] and (users.count(), products.count()) == (6, 5)
+
+
+def test_factors_are_worked_out_once_for_all_rounds(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def factors(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch.assign(factors=[[1.0, float(u % 3)] for u in batch["user_id"]])
+
+    users = spark.range(40).withColumnRenamed("id", "user_id").mapInPandas(factors, "user_id long, factors array<double>")
+    items = spark.createDataFrame([(p, [float(p), 1.0]) for p in range(9)], "product_id long, factors array<double>")
+    seen = spark.createDataFrame([(u, 8) for u in range(0, 40, 2)], "user_id long, product_id long")
+    best = recommend.top_k_products(users, items, 2, seen, users_per_round=10).collect()
+    assert {(r.user_id, r["rank"], r.product_id) for r in best} == {(u, i, (9 if u % 2 else 8) - i) for u in range(40) for i in (1, 2)}
+    assert made.value == 40

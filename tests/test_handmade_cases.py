@@ -148,3 +148,13 @@ def test_rows_are_dealt_by_user_before_repeats_are_looked_for(spark):
     dealt, held = found._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
     assert "HashAggregate" in dealt and "HashAggregate" not in held
     assert found.count() == 1
+
+
+def test_more_rows_make_more_partitions_to_compare(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PARTITION", 2)
+    rows = spark.range(60).selectExpr(
+        "timestamp'2019-11-02 10:00:00'", "'view'", "1L", "2L", "'a.b'", "'x'", "1.5D", "id % 30", "'s'"
+    ).toDF(*BRONZE_COLUMNS)
+    found = cleaning.dedupe_events(rows)
+    assert found.rdd.getNumPartitions() == 30
+    assert found.count() == 30

@@ -24,6 +24,19 @@ def test_number_rows_is_gap_free_and_ordered(spark):
         assert [(r.v, r.id) for r in got] == sorted((v, i) for i, v in enumerate(values))
 
 
+def test_numbered_rows_are_not_shuffled_again(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the numbered files were too large for Spark to expect a short list of them.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_rows(spark.range(100).withColumn("v", F.lit("x")), ["id"], "n", num_partitions=4, keep=["v"])
+        assert numbered.columns == ["v", "n"]
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.n for r in numbered.collect()) == list(range(1, 101))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_top_k_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     users = {u: rng.integers(-2, 3, 3).astype(float) for u in range(20)}

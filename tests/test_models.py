@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators import clustering, explain, recommend
 from clickmart.operators.numbering import number_rows
+from clickmart.plans import recommendations
 
 
 def test_number_rows_is_gap_free_and_ordered(spark):
@@ -37,6 +38,11 @@ def test_numbered_rows_are_not_shuffled_again(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_ids_are_numbered_from_written_interactions(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(recommend, "index_ids", lambda interactions: interactions)
+    assert not [f for f in recommendations.index_ids(spark, sf0001).inputFiles() if "shop_events" in f]
+
+
 def test_top_k_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     users = {u: rng.integers(-2, 3, 3).astype(float) for u in range(20)}

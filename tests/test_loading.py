@@ -1,14 +1,19 @@
-"""CSV exports read as written, and loads that were stopped and run again."""
+"""CSV exports read as written, loads that were stopped and run again, and how tables are packed."""
 
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from clickmart.operators.numbering import number_rows
 from clickmart.plans import ingest
+from clickmart.session import checkpoint_root
 from clickmart.sources import event_files
-from clickmart.sources.tables import BRONZE_COLUMNS, read_event_lines, read_shop_events
+from clickmart.sources.tables import BRONZE_COLUMNS, read_event_lines, read_shop_events, stored
+from clickmart.sources.warehouse import Warehouse
 
 # Events made up for the test: line breaks, quotes, backslashes, blanks and empty fields.
 PLAIN = [
@@ -77,3 +82,21 @@ def test_a_stopped_first_load_is_repeated(spark, tmp_path, sf0001):
 def test_a_line_is_split_once(spark, sf0001):
     plan = event_files.parse_event_lines(read_event_lines(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv") == 1
+
+
+def test_written_tables_are_packed(spark, tmp_path):
+    """Every step of a build that writes all events keeps them in files packed with zstd."""
+    # Made up for this test.
+    rows = spark.createDataFrame([(i, f"file-{i % 2}") for i in range(20)], "id long, source_file string")
+    stored(rows, "rows")
+    number_rows(rows, ["id"], "n")
+    Warehouse(spark, f"{tmp_path}/warehouse").replace("rows", rows)
+    event_files.write_by_file(rows, f"{tmp_path}/by-file", "source_file")
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+    folders = [max(scratch.glob(f"{name}-*"), key=lambda p: p.stat().st_mtime) for name in ("rows", "numbered-rows")]
+    for folder in [*folders, tmp_path / "warehouse" / "rows", tmp_path / "by-file"]:
+        files = list(folder.rglob("part-*.parquet"))
+        assert files
+        for file in files:
+            groups = pq.ParquetFile(file).metadata
+            assert all(groups.row_group(i).column(0).compression == "ZSTD" for i in range(groups.num_row_groups))
